@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.functions import sqltext as _s
 from innsight.functions.columns import (
     money, nights, order_amount, whole_hours, zero_money,
 )
@@ -233,3 +234,99 @@ def reservation_total(t: Snapshot) -> DataFrame:
     """Stay totals of the stays named in check-out requests."""
     ids = t.desk_request.filter(F.col("command") == "check_out").select("reservation_id")
     return stay_totals(t, ids)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views under their names; the tests
+# compare each query above with its text here.
+
+
+_STAY_ROOMS = """
+    SELECT reservation_id, sum(rate_applied) AS rate_sum
+    FROM (SELECT DISTINCT reservation_id, room_id, rate_applied FROM reservation_room)
+    GROUP BY reservation_id"""
+_STAY_DINING = f"""
+    SELECT reservation_id, sum({_s.order_amount()}) AS dining
+    FROM dining_order GROUP BY reservation_id"""
+_LEDGER = """
+    SELECT invoice_id, sum(amount) AS received, count(*) AS payments, max(payment_date) AS last_payment_date
+    FROM (SELECT DISTINCT ON (payment_id) payment_id, invoice_id, amount, payment_date FROM payment)
+    GROUP BY invoice_id"""
+
+GUEST_BILL_SQL = f"""
+WITH rooms AS ({_STAY_ROOMS}), dining AS ({_STAY_DINING})
+SELECT r.reservation_id, r.customer_id, g.full_name, r.check_in_date, r.check_out_date,
+       CAST(date_diff('day', r.check_in_date, r.check_out_date) AS INTEGER) AS num_nights, r.status,
+       {_s.money("rooms.rate_sum * date_diff('day', r.check_in_date, r.check_out_date)")} AS room_charge,
+       {_s.money("coalesce(dining.dining, 0)")} AS dining_charge,
+       {_s.money("rooms.rate_sum * date_diff('day', r.check_in_date, r.check_out_date) + coalesce(dining.dining, 0)")} AS total_charge
+FROM rooms JOIN reservation r USING (reservation_id) JOIN guest g ON g.customer_id = r.customer_id
+LEFT JOIN dining USING (reservation_id)
+"""
+
+EVENT_BILL_SQL = f"""
+SELECT e.event_id, e.customer_id, g.full_name, e.event_name, e.event_type, e.hall_name, e.capacity,
+       e.expected_guests, e.start_time, e.end_time, {_s.hours('e.start_time', 'e.end_time')} AS booked_hours,
+       e.hourly_rate, {_s.money(_s.hours('e.start_time', 'e.end_time') + ' * e.hourly_rate')} AS hall_charge, e.status
+FROM hall_event e JOIN guest g ON g.customer_id = e.customer_id
+"""
+
+OUTSTANDING_INVOICES_SQL = f"""
+WITH ledger AS ({_LEDGER})
+SELECT i.invoice_id, i.customer_id, g.full_name, g.email, g.phone, i.issue_date, i.total_amount,
+       {_s.money('coalesce(l.received, 0)')} AS amount_received,
+       {_s.money('i.total_amount - coalesce(l.received, 0)')} AS balance_due,
+       l.payments AS payments_made, l.last_payment_date,
+       CAST(date_diff('day', CAST(i.issue_date AS DATE), DATE '2026-08-07') AS INTEGER) AS days_since_issue,
+       CASE WHEN coalesce(l.received, 0) >= i.total_amount THEN 'Paid'
+            WHEN coalesce(l.received, 0) > 0 THEN 'Partial' ELSE 'Unpaid' END AS live_status
+FROM invoice i JOIN guest g ON g.customer_id = i.customer_id LEFT JOIN ledger l USING (invoice_id)
+"""
+
+OPEN_BALANCES_SQL = f"""
+SELECT invoice_id, full_name, balance_due, days_since_issue
+FROM ({OUTSTANDING_INVOICES_SQL}) WHERE live_status <> 'Paid'
+"""
+
+INVOICE_STATUS_DRIFT_SQL = f"""
+SELECT o.invoice_id, i.status, o.live_status, i.amount_paid, o.amount_received
+FROM ({OUTSTANDING_INVOICES_SQL}) o JOIN invoice i USING (invoice_id)
+WHERE lower(trim(i.status)) <> lower(o.live_status)
+"""
+
+ZERO_DINING_BILLS_SQL = f"""
+SELECT reservation_id, full_name, dining_charge FROM ({GUEST_BILL_SQL}) WHERE dining_charge = 0
+"""
+
+INVOICE_RECONCILIATION_SQL = f"""
+SELECT i.invoice_id, i.total_amount,
+       {_s.money('coalesce(b.total_charge, 0) + coalesce(e.hall_charge, 0)')} AS calculated
+FROM invoice i LEFT JOIN ({GUEST_BILL_SQL}) b ON b.reservation_id = i.reservation_id
+LEFT JOIN ({EVENT_BILL_SQL}) e ON e.event_id = i.event_id
+"""
+
+OVERPAID_INVOICES_SQL = f"""
+WITH ledger AS ({_LEDGER})
+SELECT i.invoice_id, i.customer_id, i.total_amount, {_s.money('l.received')} AS amount_received,
+       {_s.money('l.received - i.total_amount')} AS overpaid_by
+FROM invoice i JOIN ledger l USING (invoice_id) WHERE l.received > i.total_amount
+"""
+
+RECEIVABLES_AGING_SQL = f"""
+WITH o AS (SELECT * FROM ({OUTSTANDING_INVOICES_SQL}) WHERE live_status <> 'Paid'),
+b AS (SELECT CASE WHEN days_since_issue <= 30 THEN '0-30' WHEN days_since_issue <= 60 THEN '31-60'
+                  WHEN days_since_issue <= 90 THEN '61-90' ELSE '90+' END AS bucket, balance_due FROM o),
+names AS (SELECT * FROM (VALUES ('0-30'), ('31-60'), ('61-90'), ('90+')) v(bucket))
+SELECT names.bucket, count(b.bucket) AS invoices, {_s.money('coalesce(sum(b.balance_due), 0)')} AS balance
+FROM names LEFT JOIN b USING (bucket) GROUP BY names.bucket
+"""
+
+RESERVATION_TOTAL_SQL = f"""
+WITH ids AS (SELECT DISTINCT reservation_id FROM desk_request WHERE command = 'check_out' AND reservation_id IS NOT NULL),
+rooms AS ({_STAY_ROOMS}), dining AS ({_STAY_DINING})
+SELECT ids.reservation_id,
+       CASE WHEN r.reservation_id IS NULL THEN NULL ELSE
+       {_s.money("coalesce(rooms.rate_sum * date_diff('day', r.check_in_date, r.check_out_date), 0) + coalesce(dining.dining, 0)")} END AS total
+FROM ids LEFT JOIN reservation r USING (reservation_id) LEFT JOIN rooms USING (reservation_id)
+LEFT JOIN dining USING (reservation_id)
+"""

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.functions import sqltext as _s
 from innsight.functions.columns import (
     is_not_status, is_status, mean_rounded, money, month_text, nights, order_amount,
     round_ratio, unscaled, whole_hours, zero_money,
@@ -352,3 +353,197 @@ def suspected_duplicate_payments(t: Snapshot, window_seconds: int = 600) -> Data
         (F.abs(F.col("us_a") - F.col("us_b")) / 1_000_000).cast("bigint").alias("seconds_apart"),
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views under their names; the tests
+# compare each query above with its text here.
+
+_NOT_CANCELLED = "lower(trim(status)) <> 'cancelled'"
+_LEDGER_BY_INVOICE = """
+    SELECT invoice_id, sum(amount) AS received
+    FROM (SELECT DISTINCT ON (payment_id) payment_id, invoice_id, amount FROM payment) GROUP BY invoice_id"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT g.customer_id, g.full_name, g.nationality, count(DISTINCT i.invoice_id) AS invoices_raised,
+       {_s.money('sum(i.total_amount)')} AS lifetime_value,
+       {_s.round_ratio(_s.cents('sum(i.total_amount)'), 'count(*)', 2, 2)} AS average_invoice
+FROM invoice i JOIN guest g USING (customer_id)
+GROUP BY g.customer_id, g.full_name, g.nationality HAVING sum(i.total_amount) > 2000
+"""
+
+HALL_REVENUE_RANK_SQL = f"""
+WITH b AS (SELECT e.hall_name, {_s.hours('e.start_time', 'e.end_time')} AS h, e.hourly_rate
+           FROM hall_event e JOIN guest g USING (customer_id)),
+h AS (SELECT lower(strip_accents(hall_name)) AS k, min(hall_name COLLATE "binary") AS hall_name, count(*) AS events_hosted,
+             CAST(sum(h) AS BIGINT) AS total_hours, {_s.money('sum(h * hourly_rate)')} AS hall_revenue
+      FROM b GROUP BY k)
+SELECT hall_name, events_hosted, total_hours, hall_revenue,
+       CAST(rank() OVER (ORDER BY hall_revenue DESC) AS INTEGER) AS revenue_rank FROM h
+"""
+
+STAYS_WITHOUT_DINING_SQL = """
+SELECT g.customer_id, g.full_name, count(*) AS stays,
+       CAST(sum(date_diff('day', r.check_in_date, r.check_out_date)) AS BIGINT) AS total_nights
+FROM reservation r JOIN guest g USING (customer_id)
+WHERE NOT EXISTS (SELECT 1 FROM dining_order d WHERE d.reservation_id = r.reservation_id)
+GROUP BY g.customer_id, g.full_name
+"""
+
+MONTHLY_REVENUE_TREND_SQL = f"""
+WITH m AS (SELECT {_s.month('issue_date')} AS billing_month, count(*) AS invoices,
+                  {_s.money('sum(total_amount)')} AS revenue FROM invoice GROUP BY 1)
+SELECT billing_month, invoices, revenue,
+       {_s.money('sum(revenue) OVER (ORDER BY billing_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)')} AS running_total,
+       {_s.money('revenue - lag(revenue) OVER (ORDER BY billing_month)')} AS change_on_month
+FROM m
+"""
+
+REVENUE_BY_STREAM_SQL = f"""
+SELECT 'Rooms' AS revenue_stream,
+       {_s.money("sum(rr.rate_applied * date_diff('day', r.check_in_date, r.check_out_date))")} AS amount
+FROM (SELECT DISTINCT reservation_id, room_id, rate_applied FROM reservation_room) rr
+JOIN reservation r USING (reservation_id) WHERE lower(trim(r.status)) <> 'cancelled'
+UNION ALL
+SELECT 'Events', {_s.money('sum(' + _s.hours('e.start_time', 'e.end_time') + ' * e.hourly_rate)')}
+FROM hall_event e JOIN guest g USING (customer_id) WHERE lower(trim(e.status)) <> 'cancelled'
+UNION ALL
+SELECT 'Dining', {_s.money('sum(l.price_charged)')} FROM (SELECT unnest(lines) AS l FROM dining_order)
+"""
+
+ABOVE_AVERAGE_CUSTOMERS_SQL = f"""
+WITH s AS (SELECT {_s.cents('sum(total_amount)')} AS c, count(*) AS n FROM invoice),
+p AS (SELECT customer_id, sum(total_amount) AS total_spent FROM invoice GROUP BY customer_id)
+SELECT g.customer_id, g.full_name, {_s.money('p.total_spent')} AS total_spent,
+       {_s.round_ratio('s.c', 's.n', 2, 2)} AS average_invoice,
+       {_s.round_ratio(_s.cents('p.total_spent') + ' * s.n - s.c', 's.n', 2, 2)} AS above_average_by
+FROM p JOIN guest g USING (customer_id), s
+WHERE {_s.cents('p.total_spent')} * s.n > s.c
+"""
+
+TOP_GUESTS_BY_SPEND_SQL = f"""
+WITH p AS (SELECT g.customer_id, g.full_name, count(*) AS invoices, {_s.money('sum(i.total_amount)')} AS spend
+           FROM invoice i JOIN guest g USING (customer_id) GROUP BY g.customer_id, g.full_name),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY spend DESC) AS INTEGER) AS spend_rank FROM p)
+SELECT customer_id, full_name, invoices, spend, spend_rank FROM r WHERE spend_rank <= 100
+"""
+
+GUEST_PROFILE_SQL = f"""
+WITH s AS (SELECT customer_id, count(*) AS stays,
+                  count(*) FILTER (WHERE lower(trim(status)) = 'cancelled') AS cancelled,
+                  sum(date_diff('day', check_in_date, check_out_date)) FILTER (
+                      WHERE {_NOT_CANCELLED} AND date_diff('day', check_in_date, check_out_date) > 0) AS nights,
+                  max(check_out_date) FILTER (
+                      WHERE {_NOT_CANCELLED} AND date_diff('day', check_in_date, check_out_date) > 0) AS last_check_out
+           FROM reservation GROUP BY customer_id),
+inv AS (SELECT customer_id, sum(total_amount) AS invoiced FROM invoice GROUP BY customer_id),
+pay AS (SELECT i.customer_id, sum(l.received) AS paid FROM invoice i JOIN ({_LEDGER_BY_INVOICE}) l USING (invoice_id)
+        GROUP BY i.customer_id),
+fb AS (SELECT customer_id, count(*) AS reviews, sum(rating) AS rs FROM guest_feedback GROUP BY customer_id)
+SELECT g.customer_id, g.full_name, coalesce(s.stays, 0) AS stays, coalesce(s.cancelled, 0) AS cancelled,
+       CAST(coalesce(s.nights, 0) AS BIGINT) AS nights, s.last_check_out,
+       {_s.money('coalesce(inv.invoiced, 0)')} AS invoiced, {_s.money('coalesce(pay.paid, 0)')} AS paid,
+       coalesce(fb.reviews, 0) AS reviews, {_s.round_ratio('fb.rs', 'fb.reviews', 2, 0, 6)} AS avg_rating
+FROM guest g LEFT JOIN s USING (customer_id) LEFT JOIN inv USING (customer_id)
+LEFT JOIN pay USING (customer_id) LEFT JOIN fb USING (customer_id)
+"""
+
+REPEAT_GUEST_COHORTS_SQL = f"""
+WITH u AS (SELECT customer_id, check_in_date FROM reservation WHERE {_NOT_CANCELLED} AND check_in_date IS NOT NULL),
+f AS (SELECT customer_id, min(check_in_date) AS first_in FROM u GROUP BY customer_id),
+b AS (SELECT f.customer_id, f.first_in,
+             bool_or(date_diff('day', f.first_in, u.check_in_date) BETWEEN 1 AND 365) AS returned
+      FROM f JOIN u USING (customer_id) GROUP BY f.customer_id, f.first_in)
+SELECT {_s.month('first_in')} AS cohort, count(*) AS guests, count(*) FILTER (WHERE returned) AS returned,
+       {_s.round_ratio('count(*) FILTER (WHERE returned) * 100', 'count(*)', 1, 0, 5)} AS return_pct
+FROM b GROUP BY 1
+"""
+
+EVENT_REVENUE_BY_TYPE_MONTH_SQL = f"""
+SELECT {_s.month('start_time')} AS month, event_type, count(*) AS events,
+       CAST(sum(expected_guests) AS BIGINT) AS guests,
+       {_s.money('sum(' + _s.hours('start_time', 'end_time') + ' * hourly_rate)')} AS revenue
+FROM hall_event WHERE {_NOT_CANCELLED} GROUP BY 1, 2
+"""
+
+FEEDBACK_TREND_SQL = f"""
+SELECT {_s.month('date_submitted')} AS month, count(*) AS reviews,
+       count(*) FILTER (WHERE comments IS NOT NULL AND trim(comments) <> '') AS with_comment,
+       {_s.round_ratio('sum(rating)', 'count(*)', 2, 0, 6)} AS avg_rating,
+       {_s.round_ratio('count(*) FILTER (WHERE rating <= 3) * 100', 'count(*)', 1, 0, 5)} AS poor_pct
+FROM guest_feedback WHERE rating BETWEEN 1 AND 5 GROUP BY 1
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (payment_id) * FROM payment),
+m AS (SELECT {_s.month('payment_date')} AS month, lower(trim(method)) AS method, count(*) AS payments,
+             {_s.money('coalesce(sum(amount), 0)')} AS amount FROM p GROUP BY 1, 2)
+SELECT month, method, payments, amount,
+       CASE WHEN sum(amount) OVER (PARTITION BY month) <> 0
+            THEN CAST(amount AS DOUBLE) * 100 / CAST(sum(amount) OVER (PARTITION BY month) AS DOUBLE) END AS share_pct
+FROM m
+"""
+
+MENU_ITEM_SALES_SQL = """
+WITH l AS (SELECT order_id, unnest(lines) AS l FROM dining_order)
+SELECT l.item_id, min(l.item_name COLLATE "binary") AS item_name, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       CAST(sum(l.quantity) AS BIGINT) AS quantity, CAST(sum(l.price_charged) AS DECIMAL(18,2)) AS revenue
+FROM l GROUP BY l.item_id
+"""
+
+DINING_REVENUE_BY_CATEGORY_SQL = f"""
+WITH l AS (SELECT order_id, order_time, unnest(lines) AS l FROM dining_order)
+SELECT {_s.month('order_time')} AS month, l.category AS category, count(DISTINCT order_id) AS orders,
+       CAST(sum(l.quantity) AS BIGINT) AS quantity, {_s.money('sum(l.price_charged)')} AS revenue
+FROM l GROUP BY 1, 2
+"""
+
+HALL_UTILIZATION_SQL = f"""
+WITH e AS (SELECT hall_id, date_trunc('month', start_time) AS m, hall_name, {_s.hours('start_time', 'end_time')} AS h
+           FROM hall_event WHERE {_NOT_CANCELLED})
+SELECT hall_id, strftime(m, '%Y-%m') AS month, min(hall_name) AS hall_name, count(*) AS events,
+       CAST(sum(h) AS BIGINT) AS booked_hours,
+       {_s.round_ratio('sum(h) * 100', '24 * day(last_day(m))', 1, 0, 7)} AS utilization_pct
+FROM e GROUP BY hall_id, m
+"""
+
+STAFF_WORKLOAD_SQL = """
+WITH s AS (SELECT staff_id, count(*) AS n FROM reservation GROUP BY staff_id),
+o AS (SELECT staff_id, count(*) AS n FROM dining_order GROUP BY staff_id),
+c AS (SELECT c.staff_id, count(DISTINCT event_id) AS n FROM (SELECT event_id, unnest(crew) AS c FROM hall_event) GROUP BY c.staff_id)
+SELECT st.staff_id, st.full_name, coalesce(s.n, 0) AS stays_handled, coalesce(o.n, 0) AS orders_served,
+       coalesce(c.n, 0) AS events_staffed
+FROM staff st LEFT JOIN s USING (staff_id) LEFT JOIN o USING (staff_id) LEFT JOIN c USING (staff_id)
+"""
+
+CANCELLATION_RATE_BY_MONTH_SQL = f"""
+SELECT {_s.month('check_in_date')} AS month, count(*) AS stays,
+       count(*) FILTER (WHERE lower(trim(status)) = 'cancelled') AS cancelled,
+       {_s.round_ratio("count(*) FILTER (WHERE lower(trim(status)) = 'cancelled') * 100", 'count(*)', 1, 0, 5)} AS cancel_pct
+FROM reservation GROUP BY 1
+"""
+
+LENGTH_OF_STAY_DISTRIBUTION_SQL = f"""
+WITH u AS (SELECT CAST(date_diff('day', check_in_date, check_out_date) AS INTEGER) AS nights FROM reservation
+           WHERE {_NOT_CANCELLED} AND check_out_date > check_in_date)
+SELECT nights, count(*) AS stays, count(*) * 100.0 / (SELECT count(*) FROM u) AS share_pct FROM u GROUP BY nights
+"""
+
+DINING_OUTSIDE_STAY_SQL = f"""
+SELECT d.order_id, d.reservation_id, d.order_time,
+       CASE WHEN lower(trim(r.status)) = 'cancelled' THEN 'cancelled_stay' ELSE 'outside_dates' END AS issue,
+       {_s.money(_s.order_amount('d.lines'))} AS order_amount
+FROM dining_order d JOIN reservation r USING (reservation_id)
+WHERE lower(trim(r.status)) = 'cancelled'
+   OR CAST(d.order_time AS DATE) < r.check_in_date OR CAST(d.order_time AS DATE) > r.check_out_date
+"""
+
+SUSPECTED_DUPLICATE_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (payment_id) * FROM payment WHERE amount IS NOT NULL AND method IS NOT NULL)
+SELECT a.payment_id AS payment_a, b.payment_id AS payment_b, a.invoice_id, a.amount,
+       CAST(abs(epoch_us(a.payment_date) - epoch_us(b.payment_date)) // 1000000 AS BIGINT) AS seconds_apart
+FROM p a JOIN p b ON a.invoice_id = b.invoice_id AND a.amount = b.amount
+ AND lower(trim(a.method)) = lower(trim(b.method)) AND a.payment_id < b.payment_id
+ AND abs(epoch_us(a.payment_date) - epoch_us(b.payment_date)) <= 600000000
+"""
+

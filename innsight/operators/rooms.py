@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.functions import sqltext as _s
 from innsight.functions.columns import (
     is_not_status, is_status, mean_rounded, money, nights, round_ratio, status_in, zero_money,
 )
@@ -353,3 +354,165 @@ def room_is_available_for_bookings(t: Snapshot) -> DataFrame:
     """Availability probe of every booking request, independently of the others."""
     return room_is_available(t, booking_probes(t)).select(
         "request_seq", "room_id", "check_in", "check_out", "is_available")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views under their names; the tests
+# compare each query above with its text here.
+
+_BOOKED = """
+    SELECT rr.reservation_id, rr.room_id, rr.rate_applied, r.check_in_date, r.check_out_date
+    FROM (SELECT DISTINCT reservation_id, room_id, rate_applied FROM reservation_room) rr
+    JOIN reservation r USING (reservation_id)
+    WHERE lower(trim(r.status)) <> 'cancelled'"""
+_BOOKED_STAYS = """
+    SELECT rr.reservation_id, rr.room_id, r.check_in_date, r.check_out_date
+    FROM (SELECT DISTINCT reservation_id, room_id FROM reservation_room) rr
+    JOIN reservation r USING (reservation_id)
+    WHERE lower(trim(r.status)) <> 'cancelled'"""
+_ACTIVE = """
+    SELECT r.reservation_id, g.full_name AS current_guest, r.check_out_date AS occupied_until
+    FROM reservation r LEFT JOIN guest g ON g.customer_id = r.customer_id
+    WHERE lower(trim(r.status)) IN ('confirmed', 'checked_in')
+      AND r.check_in_date <= DATE '2026-08-07' AND r.check_out_date > DATE '2026-08-07'"""
+
+ROOM_AVAILABILITY_SQL = f"""
+WITH rows AS (SELECT DISTINCT reservation_id, room_id, rate_applied FROM reservation_room),
+act AS ({_ACTIVE})
+SELECT m.room_id, m.room_number, m.floor_no, t.type_name, t.base_rate, t.max_occupancy,
+       m.status AS recorded_status, act.reservation_id AS current_reservation_id, act.current_guest,
+       act.occupied_until,
+       CASE WHEN lower(trim(m.status)) = 'maintenance' THEN 'Maintenance'
+            WHEN act.reservation_id IS NOT NULL THEN 'Occupied' ELSE 'Available' END AS live_status
+FROM room m JOIN room_type t USING (room_type_id)
+LEFT JOIN rows ON rows.room_id = m.room_id
+LEFT JOIN act ON act.reservation_id = rows.reservation_id
+"""
+
+ROOM_AVAILABILITY_CURRENT_SQL = f"""
+WITH act AS ({_ACTIVE}),
+cur AS (SELECT room_id, min(a.reservation_id) AS rid
+        FROM (SELECT DISTINCT reservation_id, room_id FROM reservation_room) l JOIN act a USING (reservation_id)
+        GROUP BY room_id)
+SELECT m.room_id, m.room_number, m.floor_no, t.type_name, t.base_rate, t.max_occupancy,
+       m.status AS recorded_status, cur.rid AS current_reservation_id, act.current_guest, act.occupied_until,
+       CASE WHEN lower(trim(m.status)) = 'maintenance' THEN 'Maintenance'
+            WHEN cur.rid IS NOT NULL THEN 'Occupied' ELSE 'Available' END AS live_status
+FROM room m JOIN room_type t USING (room_type_id)
+LEFT JOIN cur ON cur.room_id = m.room_id LEFT JOIN act ON act.reservation_id = cur.rid
+"""
+
+ROOM_STATUS_DRIFT_SQL = f"""
+SELECT room_id, room_number, recorded_status, live_status FROM ({ROOM_AVAILABILITY_SQL})
+WHERE lower(trim(recorded_status)) <> lower(live_status)
+"""
+
+ROOM_TYPE_PERFORMANCE_SQL = f"""
+WITH rooms AS (SELECT m.room_id, m.room_type_id FROM room m JOIN room_type t USING (room_type_id)),
+stock AS (SELECT room_type_id, count(*) AS rooms_owned FROM rooms GROUP BY room_type_id),
+b AS (SELECT rooms.room_type_id, count(*) AS times_booked,
+             sum(date_diff('day', check_in_date, check_out_date)) AS nights_sold,
+             sum(rate_applied * date_diff('day', check_in_date, check_out_date)) AS room_revenue
+      FROM ({_BOOKED}) x JOIN rooms USING (room_id) GROUP BY rooms.room_type_id),
+f AS (SELECT rooms.room_type_id, count(*) AS n, sum(fb.rating) AS s
+      FROM guest_feedback fb
+      JOIN (SELECT DISTINCT reservation_id, room_id, rate_applied FROM reservation_room) rr USING (reservation_id)
+      JOIN rooms USING (room_id) GROUP BY rooms.room_type_id)
+SELECT t.room_type_id, t.type_name, t.base_rate, t.max_occupancy, stock.rooms_owned,
+       coalesce(b.times_booked, 0) AS times_booked, CAST(coalesce(b.nights_sold, 0) AS BIGINT) AS nights_sold,
+       {_s.money('coalesce(b.room_revenue, 0)')} AS room_revenue,
+       {_s.round_ratio('f.s', 'f.n', 2, 0, 6)} AS avg_rating, coalesce(f.n, 0) AS feedback_count
+FROM room_type t JOIN stock USING (room_type_id) LEFT JOIN b USING (room_type_id) LEFT JOIN f USING (room_type_id)
+"""
+
+RATING_BREAKDOWN_SQL = f"""
+WITH f AS (SELECT m.room_type_id, fb.rating
+           FROM guest_feedback fb
+           JOIN (SELECT DISTINCT reservation_id, room_id, rate_applied FROM reservation_room) rr USING (reservation_id)
+           JOIN room m USING (room_id)),
+a AS (SELECT room_type_id, count(*) AS reviews, count(*) FILTER (WHERE rating = 5) AS excellent,
+             count(*) FILTER (WHERE rating = 4) AS good, count(*) FILTER (WHERE rating <= 3) AS needs_attention,
+             sum(rating) AS s FROM f GROUP BY room_type_id)
+SELECT t.type_name, coalesce(a.reviews, 0) AS reviews, coalesce(a.excellent, 0) AS excellent,
+       coalesce(a.good, 0) AS good, coalesce(a.needs_attention, 0) AS needs_attention,
+       {_s.round_ratio('a.s', 'a.reviews', 2, 0, 6)} AS avg_rating
+FROM room_type t LEFT JOIN a USING (room_type_id)
+"""
+
+NEVER_BOOKED_ROOMS_SQL = f"""
+SELECT m.room_id, m.room_number, t.type_name, t.base_rate, m.status
+FROM room m JOIN room_type t USING (room_type_id)
+WHERE m.room_id NOT IN (SELECT room_id FROM ({_BOOKED}))
+"""
+
+DOUBLE_BOOKINGS_SQL = f"""
+WITH s AS ({_BOOKED_STAYS})
+SELECT a.reservation_id AS booking_a, b.reservation_id AS booking_b, a.room_id,
+       a.check_in_date AS a_in, a.check_out_date AS a_out, b.check_in_date AS b_in, b.check_out_date AS b_out
+FROM s a JOIN s b ON a.room_id = b.room_id AND a.reservation_id < b.reservation_id
+ AND a.check_in_date < b.check_out_date AND a.check_out_date > b.check_in_date
+"""
+
+DAILY_OCCUPANCY_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS stay_date FROM range(DATE '2026-08-01', DATE '2026-09-01', INTERVAL 1 DAY) t(d)),
+occ AS (SELECT days.stay_date, count(b.room_id) AS n FROM days
+        LEFT JOIN ({_BOOKED}) b ON b.check_in_date <= days.stay_date AND b.check_out_date > days.stay_date
+        GROUP BY days.stay_date),
+stock AS (SELECT count(*) AS rooms FROM room)
+SELECT occ.stay_date, occ.n AS rooms_occupied, stock.rooms AS rooms_available,
+       {_s.round_ratio('occ.n * 100', 'stock.rooms', 1, 0, 5)} AS occupancy_rate
+FROM occ, stock
+"""
+
+ROOM_NIGHT_LEDGER_SQL = f"""
+SELECT b.reservation_id, b.room_id, CAST(d AS DATE) AS stay_date, b.rate_applied
+FROM ({_BOOKED}) b, LATERAL (SELECT unnest(range(b.check_in_date, b.check_out_date, INTERVAL 1 DAY)) AS d)
+WHERE b.check_in_date < b.check_out_date
+"""
+
+MONTHLY_ROOM_KPIS_SQL = f"""
+WITH rooms AS (SELECT m.room_id, m.room_type_id FROM room m JOIN room_type t USING (room_type_id)),
+stock AS (SELECT room_type_id, count(*) AS rooms FROM rooms GROUP BY room_type_id),
+l AS (SELECT date_trunc('month', x.stay_date) AS m, rooms.room_type_id, x.rate_applied
+      FROM ({ROOM_NIGHT_LEDGER_SQL}) x JOIN rooms USING (room_id)),
+months AS (SELECT DISTINCT m FROM l),
+sold AS (SELECT m, room_type_id, count(*) AS sold, sum(rate_applied) AS revenue FROM l GROUP BY m, room_type_id),
+g AS (SELECT months.m, stock.room_type_id, stock.rooms * day(last_day(months.m)) AS available,
+             coalesce(sold.sold, 0) AS sold, coalesce(sold.revenue, 0) AS revenue
+      FROM months CROSS JOIN stock LEFT JOIN sold ON sold.m = months.m AND sold.room_type_id = stock.room_type_id)
+SELECT strftime(m, '%Y-%m') AS month, room_type_id, CAST(available AS BIGINT) AS available, sold,
+       {_s.money('revenue')} AS revenue,
+       {_s.round_ratio('sold * 100', 'available', 1, 0, 7)} AS occupancy_pct,
+       {_s.round_ratio(_s.cents('revenue'), 'sold', 2, 2, 18)} AS adr,
+       {_s.round_ratio(_s.cents('revenue'), 'available', 2, 2, 18)} AS revpar
+FROM g
+"""
+
+TOP_ROOMS_BY_REVENUE_SQL = f"""
+WITH rev AS (SELECT room_id, sum(rate_applied * date_diff('day', check_in_date, check_out_date)) AS r
+             FROM ({_BOOKED}) GROUP BY room_id),
+x AS (SELECT m.room_type_id, m.room_id, m.room_number, {_s.money('coalesce(rev.r, 0)')} AS revenue
+      FROM room m JOIN room_type t USING (room_type_id) LEFT JOIN rev USING (room_id)),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY room_type_id ORDER BY revenue DESC) AS INTEGER) AS room_rank FROM x)
+SELECT room_type_id, room_id, room_number, revenue, room_rank FROM r WHERE room_rank <= 5
+"""
+
+CAPACITY_VIOLATIONS_SQL = """
+WITH cap AS (SELECT l.reservation_id, count(*) AS rooms, CAST(sum(t.max_occupancy) AS BIGINT) AS capacity
+             FROM (SELECT DISTINCT reservation_id, room_id FROM reservation_room) l
+             JOIN room m USING (room_id) JOIN room_type t USING (room_type_id) GROUP BY l.reservation_id)
+SELECT r.reservation_id, r.num_guests, cap.rooms, cap.capacity
+FROM reservation r JOIN cap USING (reservation_id)
+WHERE (r.status IS NULL OR lower(trim(r.status)) <> 'cancelled') AND r.num_guests > cap.capacity
+"""
+
+ROOM_IS_AVAILABLE_SQL = f"""
+WITH p AS (SELECT request_seq, room_id, check_in, check_out FROM desk_request WHERE command = 'book'),
+s AS ({_BOOKED_STAYS}),
+clash AS (SELECT DISTINCT p.request_seq FROM p JOIN s ON s.room_id = p.room_id
+          AND s.check_in_date < p.check_out AND s.check_out_date > p.check_in)
+SELECT p.request_seq, p.room_id, p.check_in, p.check_out,
+       CASE WHEN m.room_id IS NULL OR m.status IS NULL OR lower(trim(m.status)) = 'maintenance' THEN false
+            ELSE clash.request_seq IS NULL END AS is_available
+FROM p LEFT JOIN room m ON m.room_id = p.room_id LEFT JOIN clash USING (request_seq)
+"""
