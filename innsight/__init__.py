@@ -10,6 +10,14 @@ Operators are pure functions from a :class:`~innsight.sources.tables.Snapshot`
 folder of Parquet tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from innsight.sources.tables import Snapshot, load_tables
 
+# Functions of this package that run inside Python workers (ordered folds,
+# stateful stream steps) travel by value, so executors need not install it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Snapshot", "load_tables"]

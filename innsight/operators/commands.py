@@ -40,8 +40,8 @@ def _room_gate(t: Snapshot) -> DataFrame:
 
 # ---------------------------------------------------------------- bookings
 
-def create_reservations(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Admit booking requests in order and write each accepted stay with its room.
+def admit_bookings(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Admit booking requests in order: outcomes, and the new stay and room rows.
 
     Reasons, first failing: room_unavailable (the availability test, counting
     stays accepted earlier as Confirmed), over_capacity (guests above the room
@@ -94,11 +94,14 @@ def create_reservations(t: Snapshot, requests: DataFrame) -> tuple[dict[str, Dat
         "num_guests", F.lit("Confirmed").alias("status"))
     new_rooms = made.select(F.col("new_id").alias("reservation_id"), "room_id",
                             F.col("base_rate").cast("decimal(10,2)").alias("rate_applied"))
-    changed = {
-        "reservation": t.reservation.unionByName(new_stays),
-        "reservation_room": t.reservation_room.unionByName(new_rooms),
-    }
-    return changed, outcomes
+    return outcomes, {"reservation": new_stays, "reservation_room": new_rooms}
+
+
+def create_reservations(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Admit booking requests in order and write each accepted stay with its room;
+    returns the changed tables and the outcomes (see :func:`admit_bookings`)."""
+    outcomes, added = admit_bookings(t, requests)
+    return {name: t[name].unionByName(rows) for name, rows in added.items()}, outcomes
 
 
 # ---------------------------------------------------------------- check-out
@@ -169,8 +172,9 @@ def settle_invoices(t: Snapshot, new_payments: DataFrame, ledger: DataFrame | No
     )
 
 
-def record_payments(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Admit payment requests in order while they fit the remaining balance.
+def admit_payments(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Admit payment requests in order while they fit the remaining balance:
+    outcomes and the new payment rows.
 
     Reasons, first failing: invoice_not_found, non_positive_amount,
     exceeds_balance (ledger plus amounts accepted earlier plus this one above
@@ -214,6 +218,13 @@ def record_payments(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFra
     new_payments = accepted.join(req, "request_seq").select(
         F.col("new_id").alias("payment_id"), "invoice_id", F.col("submitted_at").alias("payment_date"),
         "amount", "method")
+    return outcomes, new_payments
+
+
+def record_payments(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Admit payment requests (see :func:`admit_payments`), append them to the
+    ledger and resettle the invoices they touch."""
+    outcomes, new_payments = admit_payments(t, requests)
     ledger = t.payment.unionByName(new_payments)
     invoices = settle_invoices(t, new_payments, ledger).drop("touched")
     invoices = invoices.select(*[F.col(c).cast(t.invoice.schema[c].dataType) for c in t.invoice.columns])
@@ -222,8 +233,9 @@ def record_payments(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFra
 
 # ---------------------------------------------------------------- room assignment
 
-def assign_rooms(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Add rooms to existing stays in order, refusing rooms that clash.
+def admit_room_rows(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add rooms to existing stays in order, refusing rooms that clash; returns
+    the outcomes and the accepted reservation_room rows.
 
     room_unavailable when the room is unknown or blocked, or another
     non-cancelled stay holds it over the parent stay's dates (existing rows, or
@@ -269,6 +281,12 @@ def assign_rooms(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame]
         "room_id", "request_seq", init, step, OUTCOME_SCHEMA)
     outcomes = cut_lineage(fixed.unionByName(folded))
     added = outcomes.filter("accepted").join(req, "request_seq").select("reservation_id", "room_id", "rate_applied")
+    return outcomes, added
+
+
+def assign_rooms(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Add rooms to existing stays in order (see :func:`admit_room_rows`)."""
+    outcomes, added = admit_room_rows(t, requests)
     return {"reservation_room": t.reservation_room.unionByName(added)}, outcomes
 
 

@@ -359,3 +359,63 @@ def incremental_guest_bill(spark: SparkSession, path: str) -> DataFrame:
     store.merge_orders(increment)
     store.merge_orders(increment)
     return store.read()
+
+
+# ------------------------------------------------------------- streams
+
+def _stream_root(spark: SparkSession, job: str) -> str:
+    return new_job_dir(spark, job)
+
+
+def stream_invoice_settlement(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.streaming import jobs
+
+    return jobs.stream_invoice_settlement(_t(spark, path), jobs.payment_stream(spark, path),
+                                          _stream_root(spark, "stream_invoice_settlement"))
+
+
+def stream_daily_payments(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.streaming import jobs
+
+    return jobs.stream_daily_payments(jobs.payment_stream(spark, path), _stream_root(spark, "stream_daily_payments"))
+
+
+def stream_overpayment_alerts(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.streaming import jobs
+
+    return jobs.stream_overpayment_alerts(_t(spark, path), jobs.payment_stream(spark, path),
+                                          _stream_root(spark, "stream_overpayment_alerts"))
+
+
+def stream_access_audit(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.streaming import jobs
+
+    return jobs.stream_access_audit(_t(spark, path), jobs.request_stream(spark, path),
+                                    _stream_root(spark, "stream_access_audit"))
+
+
+def stream_bookings(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.streaming import jobs
+
+    return jobs.stream_bookings(_t(spark, path), jobs.request_stream(spark, path), _stream_root(spark, "stream_bookings"))
+
+
+def stream_payment_requests(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.streaming import jobs
+
+    return jobs.stream_payment_requests(_t(spark, path), jobs.request_stream(spark, path),
+                                        _stream_root(spark, "stream_payment_requests"))
+
+
+def stream_room_assignments(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.streaming import jobs
+
+    return jobs.stream_room_assignments(_t(spark, path), jobs.request_stream(spark, path),
+                                        _stream_root(spark, "stream_room_assignments"))
+
+
+def stream_room_status(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.streaming import jobs
+
+    return jobs.stream_room_status(_t(spark, path), jobs.request_stream(spark, path),
+                                   _stream_root(spark, "stream_room_status"))
