@@ -419,3 +419,47 @@ def stream_room_status(spark: SparkSession, path: str) -> DataFrame:
 
     return jobs.stream_room_status(_t(spark, path), jobs.request_stream(spark, path),
                                    _stream_root(spark, "stream_room_status"))
+
+
+# ------------------------------------------------------------- estimates and models
+
+def approx_distinct_guests_by_month(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.operators import approx
+
+    return approx.approx_distinct_guests_by_month(_t(spark, path))
+
+
+def approx_nights_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.operators import approx
+
+    return approx.approx_nights_quantiles(_t(spark, path))
+
+
+def approx_top_menu_items(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.operators import approx
+
+    return approx.approx_top_menu_items(_t(spark, path))
+
+
+def cancellation_risk(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.operators import models
+
+    return models.cancellation_risk(_t(spark, path), EXPORT_DAY)
+
+
+def guest_value_segments(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.operators import models
+
+    return models.guest_value_segments(_t(spark, path), as_of=EXPORT_DAY)
+
+
+def occupancy_forecast(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.operators import models
+
+    return models.occupancy_forecast(_t(spark, path), EXPORT_DAY)
+
+
+def duplicate_guest_clusters(spark: SparkSession, path: str) -> DataFrame:
+    from innsight.operators import guests
+
+    return guests.duplicate_guest_clusters(_t(spark, path))
