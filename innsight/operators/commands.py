@@ -27,10 +27,6 @@ from innsight.sources.tables import Snapshot
 OUTCOME_SCHEMA = "request_seq bigint, accepted boolean, reason string"
 
 
-def _requests(t: Snapshot, command: str) -> DataFrame:
-    return t.desk_request.filter(F.col("command") == command)
-
-
 def _room_gate(t: Snapshot) -> DataFrame:
     """Per room: whether its recorded status lets it be booked at all."""
     return t.room.select(
@@ -68,7 +64,7 @@ def admit_bookings(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[st
               F.lit("constraint_violation"))
     )
     unavailable = F.coalesce(F.col("_room_blocked"), F.lit(True)) | F.coalesce(F.col("_clash"), F.lit(False))
-    r = r.withColumn("_static_unavailable", unavailable).withColumn("_later", later)
+    r = cut_lineage(r.withColumn("_static_unavailable", unavailable).withColumn("_later", later))
     fixed = r.filter("_static_unavailable").select(
         "request_seq", F.lit(False).alias("accepted"), F.lit("room_unavailable").alias("reason"))
 
@@ -190,7 +186,7 @@ def admit_payments(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, DataFra
         F.when(F.col("invoice_id").isNull() | F.col("_known").isNull(), F.lit("invoice_not_found"))
         .when(F.col("amount") <= 0, F.lit("non_positive_amount"))
     )
-    r = r.withColumn("_static", static)
+    r = cut_lineage(r.withColumn("_static", static))
     fixed = r.filter(F.col("_static").isNotNull() | F.col("amount").isNull()).select(
         "request_seq", F.lit(False).alias("accepted"),
         F.coalesce("_static", F.lit("constraint_violation")).alias("reason"))
@@ -254,7 +250,7 @@ def admit_room_rows(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, DataFr
     has = t.reservation_room.select("reservation_id", "room_id").distinct().withColumn("_has", F.lit(True))
     r = r.join(clash, "request_seq", "left").join(has, ["reservation_id", "room_id"], "left")
     unavailable = F.coalesce(F.col("_room_blocked"), F.lit(True)) | F.coalesce(F.col("_clash"), F.lit(False))
-    r = r.withColumn("_static_unavailable", unavailable)
+    r = cut_lineage(r.withColumn("_static_unavailable", unavailable))
     fixed = r.filter("_static_unavailable").select(
         "request_seq", F.lit(False).alias("accepted"), F.lit("room_unavailable").alias("reason"))
     bad = (F.col("reservation_id").isNull() | F.col("_stay_known").isNull() | F.col("rate_applied").isNull()

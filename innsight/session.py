@@ -75,9 +75,16 @@ def local_path(path: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return the cut frame."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the checkpoint folder and return it read back.
+
+    The plan runs once (a reliable RDD checkpoint would run it twice), the
+    result survives the loss of any executor, and later stages start from
+    the written files instead of the whole lineage.
+    """
+    spark = df.sparkSession
+    folder = f"{work_root(spark)}/lineage-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def is_local_path(path: str) -> bool:
