@@ -201,3 +201,31 @@ def staff_effective_privileges(t: Snapshot) -> DataFrame:
     """Effective privileges of the database accounts and of every staff login."""
     grants, memberships, objects = grant_tables(t.spark)
     return effective_privileges(grants, memberships, objects, staff_logins(t))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views under their names; the tests
+# compare each query above with its text here.
+
+ACCOUNT_HASH_AUDIT_SQL = """
+SELECT staff_id, login.username AS username, login.role AS role, login.is_active AS is_active,
+       left(login.password_hash, 7) AS hash_prefix
+FROM staff WHERE login IS NOT NULL
+"""
+
+ACCESS_AUDIT_SQL = f"""
+WITH logins AS (
+    SELECT login.username AS account,
+           CASE lower(trim(login.role)) {' '.join(f"WHEN '{r.lower()}' THEN '{r}'" for r in ACCOUNT_ROLES)}
+                ELSE login.role END AS role
+    FROM staff WHERE login IS NOT NULL AND login.username IS NOT NULL),
+single AS (SELECT account, CASE WHEN count(*) = 1 THEN min(role) END AS role FROM logins GROUP BY account),
+allowed(command, role) AS (VALUES ('book', 'Receptionist'), ('book', 'Manager'), ('book', 'Admin'),
+    ('check_out', 'Receptionist'), ('check_out', 'Manager'), ('check_out', 'Admin'),
+    ('pay', 'Accountant'), ('pay', 'Manager'), ('pay', 'Admin'),
+    ('assign_room', 'Receptionist'), ('assign_room', 'Admin'),
+    ('set_status', 'Receptionist'), ('set_status', 'Admin'))
+SELECT d.request_seq, d.account, s.role, d.command,
+       EXISTS (SELECT 1 FROM allowed a WHERE a.command = d.command AND a.role = s.role) AS allowed
+FROM desk_request d LEFT JOIN single s USING (account)
+"""

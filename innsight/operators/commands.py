@@ -337,3 +337,21 @@ def apply_status_changes(t: Snapshot, requests: DataFrame) -> tuple[dict[str, Da
         "room": rooms.select(*t.room.columns[:3], F.col("_new").alias("status"), *t.room.columns[4:]),
     }
     return changed, outcome
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views under their names; the tests
+# compare the settlement above with its text here.
+
+SETTLE_INVOICES_SQL = """
+WITH touched AS (SELECT DISTINCT invoice_id FROM payment WHERE invoice_id IS NOT NULL),
+ledger AS (SELECT invoice_id, sum(amount) AS received
+           FROM (SELECT DISTINCT ON (payment_id) payment_id, invoice_id, amount FROM payment) GROUP BY invoice_id)
+SELECT i.invoice_id,
+       CAST(CASE WHEN t.invoice_id IS NULL THEN i.amount_paid ELSE coalesce(l.received, 0) END AS DECIMAL(18,2)) AS amount_paid,
+       CASE WHEN t.invoice_id IS NULL THEN i.status
+            WHEN coalesce(l.received, 0) >= i.total_amount THEN 'Paid'
+            WHEN coalesce(l.received, 0) > 0 THEN 'Partial' ELSE 'Unpaid' END AS status,
+       t.invoice_id IS NOT NULL AS touched
+FROM invoice i LEFT JOIN touched t USING (invoice_id) LEFT JOIN ledger l USING (invoice_id)
+"""

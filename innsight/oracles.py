@@ -1,7 +1,7 @@
 """Reference SQL of the queries whose result plain SQL can state, keyed by query
 name. Each text is the constant defined beside the query's code."""
 
-from innsight.operators import billing, reports, rooms
+from innsight.operators import access, billing, commands, quality, reports, rooms
 
 ORACLE_SQL: dict[str, str] = {
     "guest_bill": billing.GUEST_BILL_SQL,
@@ -47,4 +47,16 @@ ORACLE_SQL: dict[str, str] = {
     "length_of_stay_distribution": reports.LENGTH_OF_STAY_DISTRIBUTION_SQL,
     "dining_outside_stay": reports.DINING_OUTSIDE_STAY_SQL,
     "suspected_duplicate_payments": reports.SUSPECTED_DUPLICATE_PAYMENTS_SQL,
+    "check_primary_keys": quality.CHECK_PRIMARY_KEYS_SQL,
+    "check_unique": quality.CHECK_UNIQUE_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "check_foreign_keys": quality.CHECK_FOREIGN_KEYS_SQL,
+    "check_row_rules": quality.CHECK_ROW_RULES_SQL,
+    "check_enums": quality.CHECK_ENUMS_SQL,
+    "check_type_limits": quality.CHECK_TYPE_LIMITS_SQL,
+    "table_row_counts": quality.TABLE_ROW_COUNTS_SQL,
+    "cascade_delete": quality.CASCADE_DELETE_SQL,
+    "account_hash_audit": access.ACCOUNT_HASH_AUDIT_SQL,
+    "access_audit": access.ACCESS_AUDIT_SQL,
+    "settle_invoices": commands.SETTLE_INVOICES_SQL,
 }
