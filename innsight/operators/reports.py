@@ -7,6 +7,7 @@ to a dimension. Ranks and running totals run over already-aggregated rows
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -326,6 +327,9 @@ def dining_outside_stay(t: Snapshot) -> DataFrame:
         "order_id", "reservation_id", "order_time", "issue", order_amount("lines").alias("order_amount"))
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
 def suspected_duplicate_payments(t: Snapshot, window_seconds: int = 600) -> DataFrame:
     """Pairs of distinct payments on one invoice, same amount and method, at most
     ``window_seconds`` apart.
@@ -338,7 +342,7 @@ def suspected_duplicate_payments(t: Snapshot, window_seconds: int = 600) -> Data
         t.payment.dropDuplicates(["payment_id"])
         .filter(F.col("amount").isNotNull() & F.col("method").isNotNull())
         .select("payment_id", "invoice_id", "amount", F.lower(F.trim("method")).alias("m"),
-                F.unix_micros(F.col("payment_date").cast("timestamp")).alias("us"))
+                F.timestamp_diff("MICROSECOND", F.lit(EPOCH), F.col("payment_date")).alias("us"))
         .withColumn("slot", F.floor(F.col("us") / F.lit(window_seconds * 1_000_000)))
     )
     keys = ["invoice_id", "amount", "m"]
