@@ -175,3 +175,17 @@ TEXT_LIMITS: tuple[tuple[str, str, int], ...] = (
     ("order_item", "item_name", 100), ("order_item", "category", 50),
     ("payment", "method", 50),
 )
+
+# Declared defaults, used when an inserted row omits the column (an explicit NULL
+# stays NULL). "now" is the job's clock.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "room_type": {"base_rate": "0.00"},
+    "room": {"status": "Available"},
+    "reservation": {"num_guests": 1, "status": "Confirmed"},
+    "reservation_room": {"rate_applied": "0.00"},
+    "hall_event": {"expected_guests": 1, "status": "Pending_Deposit"},
+    "dining_order": {"order_status": "Open"},
+    "invoice": {"issue_date": "now", "total_amount": "0.00", "amount_paid": "0.00", "status": "Unpaid"},
+    "payment": {"payment_date": "now"},
+    "guest_feedback": {"date_submitted": "now"},
+}

@@ -8,8 +8,10 @@ reader never sees half a version.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Iterator, Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from innsight.functions.columns import canonical, nights
 from innsight.session import list_dir, path_exists, read_marker, write_marker
-from innsight.sources.schema import ENUMS, SCHEMAS, TABLES
+from innsight.sources.schema import DEFAULTS, ENUMS, SCHEMAS, TABLES
 
 COMPLETE_MARKER = "_VERSION_COMPLETE"
 
@@ -107,13 +109,37 @@ def load_tables(spark: SparkSession, path: str, strict: bool = False) -> Snapsho
     return Snapshot(loader=lambda name: read_table(spark, base, name, strict=strict))
 
 
-def conform_rows(df: DataFrame, table: str) -> DataFrame:
-    """Conform a table's rows: canonical enum spelling, derived ``num_nights``.
+def fill_defaults(df: DataFrame, table: str, now=None) -> DataFrame:
+    """Cast to the declared schema, adding omitted columns with their declared
+    default (NULL when none). Columns present keep their values, NULLs included."""
+    declared = SCHEMAS[table]
+    now = now or dt.datetime.now().replace(microsecond=0)
+    cols = []
+    for field in declared.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            continue
+        default = DEFAULTS.get(table, {}).get(field.name)
+        if default == "now":
+            value = F.lit(now)
+        elif isinstance(default, str) and field.dataType.typeName() == "decimal":
+            value = F.lit(Decimal(default))
+        else:
+            value = F.lit(default)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def conform_rows(df: DataFrame, table: str, now=None) -> DataFrame:
+    """Conform a table's rows: declared schema and defaults for omitted columns,
+    canonical enum spelling, derived ``num_nights``.
 
     Every row is kept. Enum values lose surrounding spaces and take the
     canonical spelling when they match an allowed value ignoring case; other
     values stay as they are.
     """
+    if set(df.columns) != set(SCHEMAS[table].fieldNames()):
+        df = fill_defaults(df, table, now)
     for enum_table, column, allowed in ENUMS:
         if enum_table != table:
             continue
