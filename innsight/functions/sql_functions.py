@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from innsight.functions.columns import is_not_status, is_status
-from innsight.operators.billing import stay_totals
-from innsight.operators.rooms import room_assignments
+from innsight.operators.billing import RESERVATION_TOTAL_SQL, stay_totals
+from innsight.operators.rooms import ROOM_IS_AVAILABLE_SQL, room_assignments
 from innsight.sources.tables import Snapshot
 
 TOTALS_VIEW = "innsight_stay_totals"
@@ -72,3 +72,13 @@ def sql_function_values(t: Snapshot):
         FROM innsight_desk_request
         WHERE command IN ('book', 'check_out')
     """)
+
+
+# Reference SQL: stay totals for check-out requests and availability for bookings.
+SQL_FUNCTIONS_SQL = f"""
+SELECT d.request_seq, d.command, t.total AS value_total, CAST(NULL AS BOOLEAN) AS is_available
+FROM desk_request d LEFT JOIN ({RESERVATION_TOTAL_SQL}) t USING (reservation_id)
+WHERE d.command = 'check_out'
+UNION ALL
+SELECT request_seq, 'book', CAST(NULL AS DECIMAL(18,2)), is_available FROM ({ROOM_IS_AVAILABLE_SQL})
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions.columns import money, order_amount, zero_money
-from innsight.operators.billing import guest_bill
+from innsight.operators.billing import GUEST_BILL_SQL, guest_bill
 from innsight.sources.tables import Snapshot, latest_version, table_path, write_snapshot
 
 BILL_COLUMNS = (
@@ -62,3 +62,7 @@ class BillStore:
             {"bill": updated, "merged_orders": merged.unionByName(fresh.select("order_id"))},
             self.root, version=f"v{number:08d}")
         return count
+
+
+# After merging, the stored table equals the stay bill over all the data.
+INCREMENTAL_GUEST_BILL_SQL = GUEST_BILL_SQL

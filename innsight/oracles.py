@@ -1,7 +1,10 @@
 """Reference SQL of the queries whose result plain SQL can state, keyed by query
 name. Each text is the constant defined beside the query's code."""
 
-from innsight.operators import access, billing, commands, quality, reports, rooms
+from innsight.functions import sql_functions as functions_sql
+from innsight.operators import access, billing, commands, incremental, quality, reports, rooms
+from innsight.plans import sql as views
+from innsight.streaming import jobs as streams
 
 ORACLE_SQL: dict[str, str] = {
     "guest_bill": billing.GUEST_BILL_SQL,
@@ -59,4 +62,11 @@ ORACLE_SQL: dict[str, str] = {
     "account_hash_audit": access.ACCOUNT_HASH_AUDIT_SQL,
     "access_audit": access.ACCESS_AUDIT_SQL,
     "settle_invoices": commands.SETTLE_INVOICES_SQL,
+    "incremental_guest_bill": incremental.INCREMENTAL_GUEST_BILL_SQL,
+    "sql_views": views.SQL_VIEWS_SQL,
+    "sql_functions": functions_sql.SQL_FUNCTIONS_SQL,
+    "stream_daily_payments": streams.STREAM_DAILY_PAYMENTS_SQL,
+    "stream_invoice_settlement": streams.STREAM_INVOICE_SETTLEMENT_SQL,
+    "stream_overpayment_alerts": streams.STREAM_OVERPAYMENT_ALERTS_SQL,
+    "stream_access_audit": streams.STREAM_ACCESS_AUDIT_SQL,
 }

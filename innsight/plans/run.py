@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.functions import sql_functions
+from innsight.functions import sql_functions as sql_function_jobs
 from innsight.operators import access, billing, commands, quality, reports, rooms
 from innsight.plans import sql as sql_views_plan
 from innsight.session import new_job_dir
@@ -65,8 +65,8 @@ def sql_views(spark: SparkSession, path: str) -> DataFrame:
     return sql_views_plan.view_row_counts(_t(spark, path), EXPORT_DAY)
 
 
-def sql_functions_values(spark: SparkSession, path: str) -> DataFrame:
-    return sql_functions.sql_function_values(_t(spark, path))
+def sql_functions(spark: SparkSession, path: str) -> DataFrame:
+    return sql_function_jobs.sql_function_values(_t(spark, path))
 
 
 # ------------------------------------------------------------- reports

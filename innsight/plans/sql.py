@@ -36,3 +36,15 @@ def view_row_counts(t: Snapshot, as_of: dt.date = EXPORT_DAY) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("view_name", F.col("row_count").cast("bigint"))
+
+
+# Reference SQL: the row count of each view, from the views' own reference SQL.
+SQL_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({text})"
+    for name, text in (
+        ("guest_bill", billing.GUEST_BILL_SQL), ("event_bill", billing.EVENT_BILL_SQL),
+        ("room_availability", rooms.ROOM_AVAILABILITY_SQL),
+        ("room_type_performance", rooms.ROOM_TYPE_PERFORMANCE_SQL),
+        ("outstanding_invoices", billing.OUTSTANDING_INVOICES_SQL),
+    )
+)

@@ -239,3 +239,36 @@ __all__ = [
     "stream_bookings", "stream_payment_requests", "stream_room_assignments", "stream_room_status",
     "settled_invoices", "request_stream", "payment_stream",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+# What each stream holds after the whole table has arrived, as DuckDB SQL over
+# the tables registered as views under their names.
+
+STREAM_DAILY_PAYMENTS_SQL = """
+SELECT CAST(payment_date AS DATE) AS pay_date, count(*) AS payments, CAST(sum(amount) AS DECIMAL(18,2)) AS amount_total
+FROM (SELECT DISTINCT ON (payment_id) * FROM payment) GROUP BY 1
+"""
+
+STREAM_INVOICE_SETTLEMENT_SQL = """
+WITH ledger AS (SELECT invoice_id, sum(amount) AS received
+                FROM (SELECT DISTINCT ON (payment_id) payment_id, invoice_id, amount FROM payment) GROUP BY invoice_id)
+SELECT i.invoice_id, CAST(coalesce(l.received, 0) AS DECIMAL(18,2)) AS amount_paid,
+       CASE WHEN coalesce(l.received, 0) >= i.total_amount THEN 'Paid'
+            WHEN coalesce(l.received, 0) > 0 THEN 'Partial' ELSE 'Unpaid' END AS status
+FROM invoice i JOIN ledger l USING (invoice_id)
+"""
+
+STREAM_OVERPAYMENT_ALERTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (payment_id) payment_id, invoice_id, amount FROM payment),
+i AS (SELECT DISTINCT ON (invoice_id) invoice_id, total_amount FROM invoice),
+r AS (SELECT p.invoice_id, p.payment_id, i.total_amount,
+             sum(coalesce(p.amount, 0)) OVER (PARTITION BY p.invoice_id ORDER BY p.payment_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+      FROM p JOIN i USING (invoice_id)),
+c AS (SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY payment_id) AS rn FROM r WHERE running > total_amount)
+SELECT invoice_id, payment_id AS crossing_payment_id, CAST(running AS DECIMAL(18,2)) AS running_total, total_amount
+FROM c WHERE rn = 1
+"""
+
+STREAM_ACCESS_AUDIT_SQL = access.ACCESS_AUDIT_SQL
