@@ -50,9 +50,25 @@ def nights(check_in: str | Column = "check_in_date", check_out: str | Column = "
     return F.datediff(col(check_out), col(check_in))
 
 
+def _micros_of_day(c: Column) -> Column:
+    return ((F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * 1_000_000
+            + F.date_format(c, "ssSSSSSS").cast("long"))
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Wall-clock microseconds from start to end of two zone-less timestamps,
+    from their calendar days and times of day, so no time zone (and no
+    daylight-saving change) enters."""
+    s, e = col(start), col(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    return days * 86_400_000_000 + _micros_of_day(e) - _micros_of_day(s)
+
+
 def whole_hours(start: str | Column = "start_time", end: str | Column = "end_time") -> Column:
     """Whole hours from start to end, truncated toward zero."""
-    return F.timestamp_diff("HOUR", col(start), col(end))
+    us = micros_between(start, end)
+    hours = F.floor(F.abs(us) / F.lit(3_600_000_000)).cast("long")
+    return F.when(us < 0, -hours).otherwise(hours)
 
 
 def month_text(c: str | Column) -> Column:
@@ -107,3 +123,9 @@ def mean_rounded(total: str | Column, count: str | Column, total_scale: int, sca
     integer when 0) over ``count`` rows, rounded half away from zero."""
     n = unscaled(total, total_scale) if total_scale else col(total)
     return round_ratio(n, count, scale, num_scale=total_scale, precision=precision)
+
+
+def wall_clock(value) -> Column:
+    """A wall-clock timestamp literal without a zone (timestamp_ntz), read from
+    its text so the session time zone plays no part."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

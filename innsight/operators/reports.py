@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from innsight.functions import sqltext as _s
 from innsight.functions.columns import (
     is_not_status, is_status, mean_rounded, money, month_text, nights, order_amount,
-    round_ratio, unscaled, whole_hours, zero_money,
+    micros_between, round_ratio, unscaled, wall_clock, whole_hours, zero_money,
 )
 from innsight.operators.billing import event_bill, payment_ledger
 from innsight.operators.rooms import room_night_ledger
@@ -342,7 +342,7 @@ def suspected_duplicate_payments(t: Snapshot, window_seconds: int = 600) -> Data
         t.payment.dropDuplicates(["payment_id"])
         .filter(F.col("amount").isNotNull() & F.col("method").isNotNull())
         .select("payment_id", "invoice_id", "amount", F.lower(F.trim("method")).alias("m"),
-                F.timestamp_diff("MICROSECOND", F.lit(EPOCH), F.col("payment_date")).alias("us"))
+                micros_between(wall_clock(EPOCH), F.col("payment_date")).alias("us"))
         .withColumn("slot", F.floor(F.col("us") / F.lit(window_seconds * 1_000_000)))
     )
     keys = ["invoice_id", "amount", "m"]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import sql_functions as sql_function_jobs
+from innsight.functions.columns import wall_clock
 from innsight.operators import access, billing, commands, quality, reports, rooms
 from innsight.plans import sql as sql_views_plan
 from innsight.session import new_job_dir
@@ -352,7 +353,7 @@ def incremental_guest_bill(spark: SparkSession, path: str) -> DataFrame:
     from innsight.operators.incremental import BillStore
 
     t = _t(spark, path)
-    cut = F.lit(dt.datetime(2026, 8, 1))
+    cut = wall_clock(dt.datetime(2026, 8, 1))
     store = BillStore.build(t.replace(dining_order=t.dining_order.filter(F.col("order_time") < cut)),
                             new_job_dir(spark, "guest_bill_store"))
     increment = t.dining_order.filter(F.col("order_time") >= cut)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from innsight.functions.columns import canonical, nights
+from innsight.functions.columns import canonical, nights, wall_clock
 from innsight.session import list_dir, path_exists, read_marker, write_marker
 from innsight.sources.schema import DEFAULTS, ENUMS, SCHEMAS, TABLES
 
@@ -121,7 +121,7 @@ def fill_defaults(df: DataFrame, table: str, now=None) -> DataFrame:
             continue
         default = DEFAULTS.get(table, {}).get(field.name)
         if default == "now":
-            value = F.lit(now)
+            value = wall_clock(now)
         elif isinstance(default, str) and field.dataType.typeName() == "decimal":
             value = F.lit(Decimal(default))
         else:

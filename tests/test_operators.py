@@ -185,3 +185,17 @@ def test_above_average_compares_against_unrounded_mean(spark):
     t2 = t.replace(invoice=t.invoice.withColumn("customer_id", F.lit(1).cast("bigint")))
     row = reports.above_average_customers(t2).collect()[0]
     assert row.total_spent == D("30.01") and row.average_invoice == D("10.00") and row.above_average_by == D("20.01")
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    # an event across a daylight-saving change in New York: 12 wall-clock hours
+    start, end = ts(2024, 3, 9, 14, 15), ts(2024, 3, 10, 2, 15)
+    t = snapshot(spark, guest=[{"customer_id": 1, "full_name": "Ann"}], hall_event=[
+        {"event_id": 1, "customer_id": 1, "hall_id": 1, "hall_name": "Cedar Hall", "hourly_rate": D("10.00"),
+         "start_time": start, "end_time": end, "crew": []}])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert billing.event_bill(t).collect()[0].booked_hours == 12
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
