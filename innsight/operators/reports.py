@@ -359,6 +359,27 @@ def suspected_duplicate_payments(t: Snapshot, window_seconds: int = 600) -> Data
 
 
 
+def stale_confirmed_stays(t: Snapshot, as_of=None) -> DataFrame:
+    """Stays still recorded as Confirmed whose check-out day has passed: they
+    were never checked in, completed or cancelled and block rooms for nothing."""
+    from innsight.operators.billing import EXPORT_DAY
+
+    day = F.lit(as_of or EXPORT_DAY)
+    stays = t.reservation.filter(is_status("status", "Confirmed") & (F.col("check_out_date") <= day))
+    return stays.select(
+        "reservation_id", "customer_id", "check_in_date", "check_out_date", "status",
+        F.datediff(day, "check_out_date").alias("days_overdue"))
+
+
+def payments_before_invoice(t: Snapshot) -> DataFrame:
+    """Payments (each payment_id once) dated before their invoice was issued."""
+    pays = t.payment.dropDuplicates(["payment_id"]).select("payment_id", "invoice_id", "payment_date", "amount")
+    inv = t.invoice.select("invoice_id", "issue_date")
+    return pays.join(inv, "invoice_id").filter(F.col("payment_date") < F.col("issue_date")).select(
+        "payment_id", "invoice_id", "payment_date", "issue_date", "amount",
+        F.datediff(F.to_date("issue_date"), F.to_date("payment_date")).alias("days_early"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the tables registered as views under their names; the tests
 # compare each query above with its text here.
@@ -551,3 +572,16 @@ FROM p a JOIN p b ON a.invoice_id = b.invoice_id AND a.amount = b.amount
  AND abs(epoch_us(a.payment_date) - epoch_us(b.payment_date)) <= 600000000
 """
 
+
+STALE_CONFIRMED_STAYS_SQL = """
+SELECT reservation_id, customer_id, check_in_date, check_out_date, status,
+       CAST(date_diff('day', check_out_date, DATE '2026-08-07') AS INTEGER) AS days_overdue
+FROM reservation WHERE lower(trim(status)) = 'confirmed' AND check_out_date <= DATE '2026-08-07'
+"""
+
+PAYMENTS_BEFORE_INVOICE_SQL = """
+SELECT p.payment_id, p.invoice_id, p.payment_date, i.issue_date, p.amount,
+       CAST(date_diff('day', CAST(p.payment_date AS DATE), CAST(i.issue_date AS DATE)) AS INTEGER) AS days_early
+FROM (SELECT DISTINCT ON (payment_id) * FROM payment) p JOIN invoice i USING (invoice_id)
+WHERE p.payment_date < i.issue_date
+"""

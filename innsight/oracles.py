@@ -50,6 +50,8 @@ ORACLE_SQL: dict[str, str] = {
     "length_of_stay_distribution": reports.LENGTH_OF_STAY_DISTRIBUTION_SQL,
     "dining_outside_stay": reports.DINING_OUTSIDE_STAY_SQL,
     "suspected_duplicate_payments": reports.SUSPECTED_DUPLICATE_PAYMENTS_SQL,
+    "stale_confirmed_stays": reports.STALE_CONFIRMED_STAYS_SQL,
+    "payments_before_invoice": reports.PAYMENTS_BEFORE_INVOICE_SQL,
     "check_primary_keys": quality.CHECK_PRIMARY_KEYS_SQL,
     "check_unique": quality.CHECK_UNIQUE_SQL,
     "check_not_null": quality.CHECK_NOT_NULL_SQL,

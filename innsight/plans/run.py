@@ -464,3 +464,11 @@ def duplicate_guest_clusters(spark: SparkSession, path: str) -> DataFrame:
     from innsight.operators import guests
 
     return guests.duplicate_guest_clusters(_t(spark, path))
+
+
+def stale_confirmed_stays(spark: SparkSession, path: str) -> DataFrame:
+    return reports.stale_confirmed_stays(_t(spark, path), EXPORT_DAY)
+
+
+def payments_before_invoice(spark: SparkSession, path: str) -> DataFrame:
+    return reports.payments_before_invoice(_t(spark, path))

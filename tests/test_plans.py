@@ -23,6 +23,7 @@ REPORTS = (
     "capacity_violations", "dining_outside_stay", "suspected_duplicate_payments", "check_primary_keys",
     "check_unique", "check_not_null", "check_foreign_keys", "check_row_rules", "check_enums",
     "check_type_limits", "approx_distinct_guests_by_month", "approx_nights_quantiles",
+    "stale_confirmed_stays", "payments_before_invoice",
 )
 
 
