@@ -43,3 +43,25 @@ def duplicate_guest_clusters(t: Snapshot) -> DataFrame:
     return labels.select(
         F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"),
         F.count(F.lit(1)).over(w).alias("cluster_size"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views under their names: the same
+# links, with components found by a recursive walk.
+
+DUPLICATE_GUEST_CLUSTERS_SQL = r"""
+WITH RECURSIVE keys AS (
+    SELECT DISTINCT customer_id, 'e:' || lower(trim(email)) AS k FROM guest
+    WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+    UNION SELECT DISTINCT customer_id, 'i:' || trim(id_number) FROM guest
+    WHERE id_number IS NOT NULL AND trim(id_number) <> ''
+    UNION SELECT DISTINCT customer_id, 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') FROM guest
+    WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7),
+edges AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM keys a JOIN keys b USING (k)
+          WHERE a.customer_id <> b.customer_id),
+walk(start_node, node) AS (
+    SELECT DISTINCT a, a FROM edges
+    UNION SELECT w.start_node, e.b FROM walk w JOIN edges e ON e.a = w.node),
+comp AS (SELECT start_node AS customer_id, min(node) AS cluster_id FROM walk GROUP BY 1)
+SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""

@@ -516,3 +516,19 @@ SELECT p.request_seq, p.room_id, p.check_in, p.check_out,
             ELSE clash.request_seq IS NULL END AS is_available
 FROM p LEFT JOIN room m ON m.room_id = p.room_id LEFT JOIN clash USING (request_seq)
 """
+
+DOUBLE_BOOKING_GROUPS_SQL = f"""
+WITH RECURSIVE pairs AS ({DOUBLE_BOOKINGS_SQL}),
+edges AS (SELECT room_id, booking_a AS a, booking_b AS b FROM pairs
+          UNION SELECT room_id, booking_b, booking_a FROM pairs),
+walk(room_id, start_node, node) AS (
+    SELECT DISTINCT room_id, a, a FROM edges
+    UNION SELECT w.room_id, w.start_node, e.b FROM walk w JOIN edges e ON e.room_id = w.room_id AND e.a = w.node),
+comp AS (SELECT room_id, start_node AS reservation_id, min(node) AS group_id FROM walk GROUP BY 1, 2),
+s AS ({_BOOKED_STAYS}),
+m AS (SELECT comp.*, s.check_in_date, s.check_out_date FROM comp JOIN s USING (room_id, reservation_id))
+SELECT room_id, reservation_id, group_id, count(*) OVER (PARTITION BY room_id, group_id) AS group_size,
+       min(check_in_date) OVER (PARTITION BY room_id, group_id) AS first_night,
+       max(check_out_date) OVER (PARTITION BY room_id, group_id) AS last_day
+FROM m
+"""

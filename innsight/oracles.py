@@ -2,7 +2,7 @@
 name. Each text is the constant defined beside the query's code."""
 
 from innsight.functions import sql_functions as functions_sql
-from innsight.operators import access, billing, commands, incremental, quality, reports, rooms
+from innsight.operators import access, billing, commands, guests, incremental, quality, reports, rooms
 from innsight.plans import sql as views
 from innsight.streaming import jobs as streams
 
@@ -29,6 +29,8 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_room_kpis": rooms.MONTHLY_ROOM_KPIS_SQL,
     "top_rooms_by_revenue": rooms.TOP_ROOMS_BY_REVENUE_SQL,
     "capacity_violations": rooms.CAPACITY_VIOLATIONS_SQL,
+    "double_booking_groups": rooms.DOUBLE_BOOKING_GROUPS_SQL,
+    "duplicate_guest_clusters": guests.DUPLICATE_GUEST_CLUSTERS_SQL,
     "room_is_available": rooms.ROOM_IS_AVAILABLE_SQL,
     "customer_lifetime_value": reports.CUSTOMER_LIFETIME_VALUE_SQL,
     "hall_revenue_rank": reports.HALL_REVENUE_RANK_SQL,
