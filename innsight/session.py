@@ -23,6 +23,10 @@ SESSION_DEFAULTS = {
 }
 
 
+#: Frames returned by cut_lineage in this process, with the folder of each.
+_LINEAGE_FOLDERS: dict[int, tuple[DataFrame, str]] = {}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "innsight", extra: dict | None = None) -> SparkSession:
     """A session with the settings the library expects (UTC clock, AQE on)."""
@@ -84,7 +88,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = f"{work_root(spark)}/lineage-{uuid.uuid4().hex}"
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    written = spark.read.parquet(folder)
+    _LINEAGE_FOLDERS[id(written)] = (written, folder)
+    return written
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the folders that :func:`cut_lineage` wrote for these frames.
+
+    Call it once nothing reads them any more. Frames from elsewhere are ignored.
+    """
+    for df in frames:
+        _, folder = _LINEAGE_FOLDERS.pop(id(df), (None, None))
+        if folder:
+            jvm = df.sparkSession.sparkContext._jvm
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def is_local_path(path: str) -> bool:
@@ -135,7 +154,7 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = [
-    "SESSION_DEFAULTS", "build_session", "work_root", "new_job_dir", "cut_lineage",
+    "SESSION_DEFAULTS", "build_session", "work_root", "new_job_dir", "cut_lineage", "release",
     "path_exists", "write_marker", "read_marker", "list_dir", "local_path", "is_local_path",
 ]
 
