@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innsight.llm.decontamination import contamination
 from innsight.llm.near_duplicates import near_duplicate_groups
 
 
@@ -14,3 +15,8 @@ def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 percent or more."""
     return near_duplicate_groups(_read(spark, path, "documents"), words=5, percent=85)
+
+
+def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
+    """Documents that repeat ten or more consecutive words of a benchmark item."""
+    return contamination(_read(spark, path, "documents"), _read(spark, path, "benchmark"))
