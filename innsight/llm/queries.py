@@ -5,18 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.llm.decontamination import contamination
+from innsight.llm.mixing import mixture
 from innsight.llm.near_duplicates import near_duplicate_groups
+from innsight.llm.quality_rules import judged
+from innsight.llm.repeated_lines import without_repeated_lines
 
 
 def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
+    """Documents that repeat ten or more consecutive words of a benchmark item."""
+    return contamination(_read(spark, path, "documents"), _read(spark, path, "benchmark"))
+
+
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 percent or more."""
     return near_duplicate_groups(_read(spark, path, "documents"), words=5, percent=85)
 
 
-def benchmark_contamination(spark: SparkSession, path: str) -> DataFrame:
-    """Documents that repeat ten or more consecutive words of a benchmark item."""
-    return contamination(_read(spark, path, "documents"), _read(spark, path, "benchmark"))
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """Documents without the passages that an earlier document already has."""
+    return without_repeated_lines(_read(spark, path, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def source_mixture(spark: SparkSession, path: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    return mixture(_read(spark, path, "documents"))
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Word statistics of each document and whether the quality rules keep it."""
+    return judged(_read(spark, path, "documents")).drop("text_hash")
