@@ -7,11 +7,14 @@ often as the sets overlap, and registers of a union are the maxima of both.
 1. Documents with equal sets form one class; only classes are compared.
 2. Bands of registers are join keys. Classes that share a band are candidates.
 3. In each band's group, members are compared with leaders only, never all with
-   all. The first leader is the member that shares most bands. A leader that has
-   met all members outside its own component leaves the group, and the number of
-   leaders grows fourfold per pass, until a group holds one component only. So
-   every link inside a group is either found or already implied by others.
-4. A joint likelihood over all registers drops candidates that cannot reach the
+   all. The first leader is the member that shares most bands. Groups that then
+   hold one component only are settled: their other links are implied.
+4. Classes of unsettled groups, such as texts that share a long passage but are
+   otherwise different, are sketched again with more and longer bands, which only
+   near copies share. A leader that has met all members outside its own component
+   leaves the group, and the number of leaders grows fourfold per pass, until every
+   group is settled.
+5. A joint likelihood over all registers drops candidates that cannot reach the
    threshold; the others are confirmed on their full shingle sets.
 """
 
@@ -28,52 +31,55 @@ from innsight.llm.shingles import mix, shingle_set
 from innsight.operators.graph import connected_components
 from innsight.session import cut_lineage, release
 
-REGISTERS, BAND_ROWS = 128, 5
-BANDS = REGISTERS // BAND_ROWS
+#: Bands and registers in each, for all classes and for those that the first bands don't settle.
+COARSE, FINE = (25, 5), (200, 14)
 BASE, RATE, TOP = 1.001, 20.0, 65534
 
 _random = np.random.default_rng(20)
-_FACTORS = _random.integers(0, 1 << 31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _random.integers(0, 1 << 32, REGISTERS, np.uint32)
-_BAND_SALTS = _random.integers(0, 1 << 63, (BANDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _random.integers(0, 1 << 31, FINE[0] * FINE[1], np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _random.integers(0, 1 << 32, FINE[0] * FINE[1], np.uint32)
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, shape: tuple[int, int] = COARSE) -> np.ndarray:
     """SetSketch registers (16 bits each) of a non-empty array of shingle hashes."""
-    least = np.full(REGISTERS, 0xFFFFFFFF, np.uint32)
+    size = shape[0] * shape[1]
+    least = np.full(size, 0xFFFFFFFF, np.uint32)
     low = shingles.astype(np.uint32)
-    for at in range(0, len(low), 1024):
-        values = _FACTORS[:, None] * low[None, at: at + 1024]
-        values += _OFFSETS[:, None]
+    for at in range(0, len(low), 512):
+        values = _FACTORS[:size, None] * low[None, at: at + 512]
+        values += _OFFSETS[:size, None]
         np.minimum(least, values.min(axis=1), out=least)
     exponential = -np.log1p(-(least + 0.5) / 2**32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP + 1).astype(np.uint16)
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
+def band_keys(registers: np.ndarray, shape: tuple[int, int] = COARSE) -> np.ndarray:
     """One 64-bit key for each band of registers."""
-    rows = registers[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64) + np.uint64(1)
-    return mix((rows * _BAND_SALTS).sum(axis=1, dtype=np.uint64)).view(np.int64)
+    keys = np.arange(shape[0], dtype=np.uint64)
+    for row in registers.reshape(shape).T:
+        keys = mix(keys + row.astype(np.uint64) + np.uint64(1))
+    return keys.view(np.int64)
 
 
-def may_reach(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int, similarity: float) -> bool:
-    """False if the registers rule out a Jaccard similarity this high.
+def may_reach(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, similarity: float) -> np.ndarray:
+    """For pairs of register rows: False where they rule out a Jaccard similarity this high.
 
     The counts of larger, smaller and equal registers are trinomial, with chances
-    given by both set sizes and the similarity. The test compares the likelihood at
-    the threshold with the best one above a grid of similarities; it errs less than
-    once in ten million pairs.
+    given by both set sizes and the similarity. A pair is ruled out if the likeliest
+    similarity is lower and the threshold is three million times less likely.
     """
-    u, v = n_a / (n_a + n_b), n_b / (n_a + n_b)
-    grid = np.append(np.linspace(0, min(u / v, v / u), 64), min(similarity, u / v, v / u))
+    u = (n_a / (n_a + n_b))[:, None]
+    v = 1 - u
+    most = np.minimum(u / v, v / u)
+    grid = np.hstack((most * np.linspace(0, 1, 48), np.minimum(similarity, most)))
     chance = lambda x: -np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE)
     over, under = chance(np.maximum(u - v * grid, 0)), chance(np.maximum(v - u * grid, 0))
-    more, less = int((a > b).sum()), int((a < b).sum())
+    more, less = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
     tiny = 1e-9
     fit = (more * np.log(over + tiny) + less * np.log(under + tiny)
-           + (len(a) - more - less) * np.log(np.maximum(1 - over - under, tiny)))
-    best = int(np.argmax(fit))
-    return bool(grid[best] >= similarity or fit[best] - fit[-1] < 15)
+           + (a.shape[1] - more - less) * np.log(np.maximum(1 - over - under, tiny)))
+    best = grid[np.arange(len(grid)), fit.argmax(axis=1)]
+    return (best >= similarity) | (fit.max(axis=1) - fit[:, -1] < 15)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -95,73 +101,102 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                  pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "set_key", "bands"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The full shingle set of each class, with its registers."""
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            part = batch.slice(at, 200)
+            found = [shingle_set(text, words) for text in part["text"].cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part["node"], pa.array([x.tobytes() for x in found], pa.binary()),
+                 pa.array([sketch(x).tobytes() for x in found], pa.binary())], ["node", "shingles", "registers"])
+
+
+def _fine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            part = batch.slice(at, 200)
+            keys = [band_keys(sketch(np.frombuffer(x, np.uint64), FINE), FINE) for x in part["shingles"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([part["node"], pa.array(keys, pa.list_(pa.int64()))], ["node", "bands"])
+
+
+def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets reach the similarity."""
-    text, found = None, np.empty(0, np.uint64)
     for batch in batches:
-        keep = []
-        for leader, other in zip(batch["leader_text"].cast(pa.binary()), batch["text"].cast(pa.binary())):
-            if leader.as_py() != text:
-                text = leader.as_py()
-                found = shingle_set(text, words)
-                registers = sketch(found) if len(found) else None
-            mine = shingle_set(other.as_py(), words)
-            if not len(mine) or registers is None:
-                keep.append(False)
-                continue
-            if not may_reach(registers, sketch(mine), len(found), len(mine), percent / 100):
-                keep.append(False)
-                continue
-            both = len(np.intersect1d(found, mine, assume_unique=True))
-            keep.append(100 * both >= percent * (len(found) + len(mine) - both))
-        yield batch.select(["leader", "node"]).filter(pa.array(keep, pa.bool_()))
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            a, b = (part[c].to_pylist() for c in ("leader_shingles", "shingles"))
+            registers = [np.frombuffer(b"".join(part[c].to_pylist()), np.uint16).reshape(len(part), -1) for c in ("leader_registers", "registers")]
+            sizes = [np.array([len(x) // 8 for x in side]) for side in (a, b)]
+            keep = may_reach(*registers, *sizes, percent / 100)
+            for k in np.flatnonzero(keep):
+                both = np.concatenate((np.frombuffer(a[k], np.uint64), np.frombuffer(b[k], np.uint64)))
+                both.sort(kind="stable")
+                shared = int((both[1:] == both[:-1]).sum())
+                keep[k] = 100 * shared >= percent * (len(both) - shared)
+            yield part.select(["leader", "node"]).filter(pa.array(keep))
 
 
 def _components(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of the classes that are linked with another."""
-    keys = classes.select("node", "size", F.explode("bands").alias("band"))
-    groups = keys.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
-    members = cut_lineage(keys.join(groups, "band"))
-    shared = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    active = cut_lineage(members.drop("members").join(shared, "node"))
-    release(members)
+    none = docs.sparkSession.createDataFrame([], "node binary, component binary")
+    active = _candidates(classes.select("node", "size", F.explode("bands").alias("band")))
     wanted = active.select("node").distinct().join(classes.select("node", "doc_id", "text_hash"), "node")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(wanted, ["doc_id", "text_hash"])
-    texts = cut_lineage(texts.select("node", "text").dropDuplicates(["node"]))
-    none = docs.sparkSession.createDataFrame([], "node binary, component binary")
-    links, labels, leaders = [], None, 1
+    sets = cut_lineage(texts.select("node", "text").dropDuplicates(["node"]).mapInArrow(
+        lambda batches: _sets(batches, words), "node binary, shingles binary, registers binary"))
+    labels, links, leaders = none, [], 1
+    first = True
     while not active.isEmpty():
         slot = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
-        chosen = active.groupBy("band", slot.alias("slot")).agg(
-            F.max(F.struct("weight", "node", "size", *([] if labels is None else ["component"]))).alias("top"))
+        chosen = active.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("weight", "node", "size", "component")).alias("top"))
         chosen = cut_lineage(chosen.select("band", F.col("top.node").alias("leader"), F.col("top.size").alias("leader_size"),
-                                           *([] if labels is None else [F.col("top.component").alias("leader_component")])))
+                                           F.col("top.component").alias("leader_component")))
         pairs = active.join(chosen, "band").filter(
-            (F.col("node") != F.col("leader"))
+            (F.col("component") != F.col("leader_component"))
             & (100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size")))
-        if labels is not None:
-            pairs = pairs.filter("component != leader_component")
-        pairs = pairs.select("leader", "node").dropDuplicates()
-        checked = (
-            pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-            .mapInArrow(lambda batches: _confirmed(batches, words, percent), "leader binary, node binary"))
-        links.append(cut_lineage(checked))
-        edges = links[0]
-        for more in links[1:]:
-            edges = edges.unionByName(more)
-        found = connected_components(edges.select(F.col("leader").alias("src"), F.col("node").alias("dst")))
-        if labels is not None:
+        other = sets.select(*[F.col(c).alias(a) for c, a in (("node", "leader"), ("shingles", "leader_shingles"), ("registers", "leader_registers"))])
+        links.append(cut_lineage(
+            pairs.select("leader", "node").dropDuplicates().join(sets, "node").join(other, "leader")
+            .mapInArrow(lambda batches: _confirmed(batches, percent), "leader binary, node binary")))
+        if not links[-1].isEmpty():
+            edges = links[0]
+            for more in links[1:]:
+                edges = edges.unionByName(more)
             release(labels)
-        labels = cut_lineage(found)
-        rest = (
-            active.drop("component").join(chosen.select("band", F.col("leader").alias("node")), ["band", "node"], "left_anti")
-            .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        mixed = rest.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
-        left = cut_lineage(rest.join(mixed.select("band"), "band"))
+            labels = cut_lineage(connected_components(edges.select(F.col("leader").alias("src"), F.col("node").alias("dst"))))
+        met = chosen.select("band", F.col("leader").alias("node"))
+        left = _unsettled(active.join(met, ["band", "node"], "left_anti"), labels)
         release(active, chosen)
         active, leaders = left, leaders * 4
-    release(active, texts, *links)
-    return none if labels is None else labels
+        if first:
+            # Shared passages fill the first bands; longer ones tell near copies apart.
+            stubborn = active.select("node", "size").distinct()
+            keys = sets.select("node", "shingles").join(stubborn.select("node"), "node").mapInArrow(
+                _fine_keys, "node binary, bands array<long>")
+            finer = _candidates(keys.join(stubborn, "node").select("node", "size", F.explode("bands").alias("band")))
+            release(active)
+            active, leaders, first = _unsettled(finer, labels), 1, False
+            release(finer)
+    release(active, sets, *links)
+    return labels
+
+
+def _candidates(keys: DataFrame) -> DataFrame:
+    """(band, node, size, weight, component) of the nodes that share a band; weight grows with the nodes they meet."""
+    groups = keys.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    members = cut_lineage(keys.join(groups, "band"))
+    shared = members.groupBy("node").agg(F.sum("members").alias("weight"))
+    found = cut_lineage(members.drop("members").join(shared, "node").withColumn("component", F.col("node")))
+    release(members)
+    return found
+
+
+def _unsettled(active: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of groups that hold more than one component."""
+    placed = active.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
+    return cut_lineage(placed.join(mixed.select("band"), "band"))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
