@@ -36,11 +36,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def shingle_set(text: bytes | None, words: int = 5) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's shingles of consecutive words.
-
-    A text with fewer words is one shingle; one without words has none.
-    """
+def _run_hashes(text: bytes | None, words: int) -> np.ndarray:
+    """The hash of each run of consecutive words; a shorter text is one run."""
     raw = np.frombuffer((text or b"").translate(FOLDED), np.uint8)
     letter = raw != SPACE
     closing = ~letter
@@ -58,4 +55,17 @@ def shingle_set(text: bytes | None, words: int = 5) -> np.ndarray:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * up[:-1], out=total[1:])
     first, last = starts[: len(ends) - size + 1], ends[size - 1:]
-    return np.unique(mix((total[last + 1] - total[first]) * down[first]))
+    return mix((total[last + 1] - total[first]) * down[first])
+
+
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """A 64-bit hash of each word of a text, in order."""
+    return _run_hashes(text, 1)
+
+
+def shingle_set(text: bytes | None, words: int = 5) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of a text's shingles of consecutive words.
+
+    A text with fewer words is one shingle; one without words has none.
+    """
+    return np.unique(_run_hashes(text, words))
