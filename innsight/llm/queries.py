@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innsight.llm.context_tree import text_scores
 from innsight.llm.decontamination import contamination
+from innsight.llm.licences import licence_notices
 from innsight.llm.mixing import mixture
 from innsight.llm.near_duplicates import near_duplicate_groups
+from innsight.llm.page_text import main_text
 from innsight.llm.quality_rules import judged
 from innsight.llm.repeated_lines import without_repeated_lines
+from innsight.llm.secret_scan import secret_report
 
 
 def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -38,3 +42,23 @@ def source_mixture(spark: SparkSession, path: str) -> DataFrame:
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Word statistics of each document and whether the quality rules keep it."""
     return judged(_read(spark, path, "documents")).drop("text_hash")
+
+
+def secrets(spark: SparkSession, path: str) -> DataFrame:
+    """Passwords, keys and tokens in documents, with their places."""
+    return secret_report(_read(spark, path, "documents"))
+
+
+def language_scores(spark: SparkSession, path: str) -> DataFrame:
+    """How probable each document is under models of the corpus."""
+    return text_scores(_read(spark, path, "documents"))
+
+
+def page_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text(_read(spark, path, "pages"))
+
+
+def licences(spark: SparkSession, path: str) -> DataFrame:
+    """Licence notices in documents."""
+    return licence_notices(_read(spark, path, "documents"))
