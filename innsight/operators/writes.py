@@ -43,14 +43,18 @@ def append_rows(t: Snapshot, table: str, rows: DataFrame, now=None) -> tuple[Sna
 
 def update_rows(t: Snapshot, table: str, where: Column, assignments: dict[str, Column]) -> tuple[Snapshot, DataFrame]:
     """Set ``assignments`` on the rows of ``table`` matching ``where``; a changed
-    row that would break a rule keeps its old values and is reported."""
+    row that would break a rule it kept before keeps its old values and is reported."""
     base = quality_key(t[table], table).withColumn("_hit", F.coalesce(where, F.lit(False)))
     changed = base
     for column, value in assignments.items():
         changed = changed.withColumn(column, F.when(F.col("_hit"), value).otherwise(F.col(column)))
     cols = t[table].columns
     trial = t.replace(**{table: changed.select(*cols)})
-    bad = _violations_of(trial, table, changed.filter("_hit").select("row_key"))
+    hit = base.filter("_hit").select("row_key")
+    before = _violations_of(t, table, hit).withColumnRenamed("rules", "old_rules")
+    bad = _violations_of(trial, table, changed.filter("_hit").select("row_key")).join(before, "row_key", "left").select(
+        "row_key", F.array_except("rules", F.coalesce("old_rules", F.array().cast("array<string>"))).alias("rules"))
+    bad = bad.filter(F.size("rules") > 0)
     keep_old = base.join(bad.select("row_key"), "row_key", "left_semi").select(*cols)
     take_new = changed.join(bad.select("row_key"), "row_key", "left_anti").select(*cols)
     rejected = changed.filter("_hit").join(bad, "row_key").drop("_hit")

@@ -16,7 +16,7 @@ from innsight.functions.columns import wall_clock
 from innsight.operators import access, billing, commands, quality, reports, rooms
 from innsight.plans import sql as sql_views_plan
 from innsight.session import new_job_dir
-from innsight.sources.schema import TABLES
+from innsight.sources.schema import SCHEMAS, TABLES
 from innsight.sources.tables import (
     Snapshot, conform_rows, load_tables, read_table, table_path, write_snapshot,
 )
@@ -324,8 +324,10 @@ def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
     """Resettle every invoice named by the payment table from the full ledger."""
     t = _t(spark, path)
     settled = commands.settle_invoices(t, t.payment)
-    folder = write_snapshot({"invoice": settled}, new_job_dir(spark, "settle_invoices"))
-    return spark.read.parquet(table_path(folder, "invoice")).select("invoice_id", "amount_paid", "status", "touched")
+    invoices = settled.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["invoice"]])
+    outcomes = settled.select("invoice_id", "amount_paid", "status", "touched")
+    folder = write_snapshot({"invoice": invoices, "outcomes": outcomes}, new_job_dir(spark, "settle_invoices"))
+    return spark.read.parquet(table_path(folder, "outcomes"))
 
 
 def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
@@ -343,7 +345,7 @@ def room_night_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Write the room-night ledger partitioned by month and read it back."""
     ledger = rooms.room_night_ledger(_t(spark, path)).withColumn("stay_month", F.date_format("stay_date", "yyyy-MM"))
     out = f"{new_job_dir(spark, 'room_night_ledger')}/ledger"
-    ledger.repartition("stay_month").write.mode("overwrite").partitionBy("stay_month").parquet(out)
+    ledger.hint("rebalance", "stay_month").write.mode("overwrite").partitionBy("stay_month").parquet(out)
     return spark.read.parquet(out).select("reservation_id", "room_id", "stay_date", "rate_applied")
 
 
