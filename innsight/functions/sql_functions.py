@@ -1,11 +1,8 @@
 """SQL functions for ad-hoc queries: a stay's total and a room availability test.
 
-Both are temporary SQL functions whose body is a correlated scalar subquery
-over temp views of the snapshot. Spark plans the stay total as a keyed left
-join. The availability test has range predicates, which Spark's subquery
-decorrelation turns into a join over the distinct probe values; for large
-batches of probes the DataFrame operator
-:func:`innsight.operators.rooms.room_is_available` is the scalable path.
+Both are temporary SQL functions that look one row up by key in a temp view of
+the snapshot, so Spark plans each call as a keyed left join. A room's row holds
+its booked stays as an array, which the availability test searches.
 """
 
 from __future__ import annotations
@@ -18,8 +15,8 @@ from innsight.operators.rooms import ROOM_IS_AVAILABLE_SQL, room_assignments
 from innsight.sources.tables import Snapshot
 
 TOTALS_VIEW = "innsight_stay_totals"
-ROOMS_VIEW = "innsight_room_gate"
-STAYS_VIEW = "innsight_booked_stays"
+ROOMS_VIEW = "innsight_open_rooms"
+STAYS_FUNCTION = "innsight_booked_stays"
 
 
 def register_functions(t: Snapshot, total_name: str = "reservation_total",
@@ -34,29 +31,32 @@ def register_functions(t: Snapshot, total_name: str = "reservation_total",
     """
     spark = t.spark
     stay_totals(t, t.reservation.select("reservation_id")).createOrReplaceTempView(TOTALS_VIEW)
-    t.room.select(
-        "room_id", (F.col("status").isNull() | is_status("status", "Maintenance")).alias("blocked"),
-    ).createOrReplaceTempView(ROOMS_VIEW)
     stays = t.reservation.filter(is_not_status("status", "Cancelled")).select(
         "reservation_id", "check_in_date", "check_out_date")
-    room_assignments(t).join(stays, "reservation_id").createOrReplaceTempView(STAYS_VIEW)
+    booked = room_assignments(t).join(stays, "reservation_id").groupBy("room_id").agg(
+        F.collect_list(F.struct("reservation_id", "check_in_date", "check_out_date")).alias("stays"))
+    blocked = F.max(F.col("status").isNull() | is_status("status", "Maintenance"))
+    open_rooms = t.room.groupBy("room_id").agg(blocked.alias("blocked")).filter("not blocked")
+    open_rooms.join(booked, "room_id", "left").select(
+        "room_id", F.coalesce("stays", F.array().cast(booked.schema["stays"].dataType)).alias("stays"),
+    ).createOrReplaceTempView(ROOMS_VIEW)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {total_name}(rid BIGINT)
         RETURNS DECIMAL(18,2)
         RETURN (SELECT max(total) FROM {TOTALS_VIEW} WHERE {TOTALS_VIEW}.reservation_id = rid)
     """)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {STAYS_FUNCTION}(rid BIGINT)
+        RETURNS ARRAY<STRUCT<reservation_id: BIGINT, check_in_date: DATE, check_out_date: DATE>>
+        RETURN (SELECT first(stays) FROM {ROOMS_VIEW} WHERE {ROOMS_VIEW}.room_id = rid)
+    """)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {available_name}(
             probe_room BIGINT, probe_in DATE, probe_out DATE, exclude_id BIGINT)
         RETURNS BOOLEAN
-        RETURN CASE
-            WHEN probe_room IS NULL THEN false
-            WHEN coalesce((SELECT max(blocked) FROM {ROOMS_VIEW} WHERE {ROOMS_VIEW}.room_id = probe_room), true)
-                THEN false
-            ELSE (SELECT count(*) FROM {STAYS_VIEW} s
-                  WHERE s.room_id = probe_room AND s.check_in_date < probe_out AND s.check_out_date > probe_in
-                    AND s.reservation_id <> coalesce(exclude_id, 0)) = 0
-        END
+        RETURN coalesce(NOT exists({STAYS_FUNCTION}(probe_room), s -> coalesce(
+            s.check_in_date < probe_out AND s.check_out_date > probe_in
+            AND s.reservation_id <> coalesce(exclude_id, 0), false)), false)
     """)
 
 

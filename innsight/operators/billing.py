@@ -60,8 +60,8 @@ def guest_bill(t: Snapshot) -> DataFrame:
     bill = (
         room_rate_sums(t)
         .join(stays, "reservation_id")
-        .join(guests, "customer_id")
         .join(dining_per_stay(t), "reservation_id", "left")
+        .join(guests, "customer_id")
         .withColumn("num_nights", nights())
     )
     room_charge = money(F.col("rate_sum") * F.col("num_nights"))
@@ -90,11 +90,11 @@ def payment_ledger(t: Snapshot) -> DataFrame:
     """Per invoice from the payment rows, each payment_id counted once: amount
     received (NULL amounts skipped), distinct payments and the latest date.
 
-    Copies share a payment_id, so they are dropped on that key first; the
-    per-invoice aggregate then combines map-side, which keeps a hot invoice
-    from landing whole on one task before the final merge.
+    Copies share their payment_id and invoice, so one shuffle by invoice serves
+    both dropping them and the sums. An invoice has few payments.
     """
-    pays = t.payment.select("payment_id", "invoice_id", "payment_date", "amount").dropDuplicates(["payment_id"])
+    pays = t.payment.select("payment_id", "invoice_id", "payment_date", "amount").repartition("invoice_id")
+    pays = pays.dropDuplicates(["invoice_id", "payment_id"])
     return pays.groupBy("invoice_id").agg(
         money(F.sum("amount")).alias("received"),
         F.count("payment_id").alias("payments"),
@@ -115,7 +115,7 @@ def outstanding_invoices(t: Snapshot, as_of: dt.date = EXPORT_DAY) -> DataFrame:
     """Every invoice of a known guest with ledger cash, balance, age and live status."""
     guests = t.guest.select("customer_id", "full_name", "email", "phone")
     inv = t.invoice.select("invoice_id", "customer_id", "issue_date", "total_amount")
-    joined = inv.join(guests, "customer_id").join(payment_ledger(t), "invoice_id", "left")
+    joined = inv.join(payment_ledger(t), "invoice_id", "left").join(guests, "customer_id")
     received = F.coalesce(F.col("received"), zero_money())
     return joined.select(
         "invoice_id", "customer_id", "full_name", "email", "phone", "issue_date", "total_amount",
@@ -215,8 +215,10 @@ def stay_totals(t: Snapshot, ids: DataFrame) -> DataFrame:
     wanted = ids.select("reservation_id").filter(F.col("reservation_id").isNotNull()).distinct()
     stays = t.reservation.select("reservation_id", "check_in_date", "check_out_date").join(
         wanted, "reservation_id", "left_semi")
-    rooms = room_rate_sums(t).join(wanted, "reservation_id", "left_semi")
-    dining = dining_per_stay(t).join(wanted, "reservation_id", "left_semi")
+    # Only the wanted stays' rows are aggregated.
+    named = Snapshot({name: t[name].join(wanted, "reservation_id", "left_semi")
+                      for name in ("reservation_room", "dining_order")}, names=())
+    rooms, dining = room_rate_sums(named), dining_per_stay(named)
     known = (
         stays.join(rooms, "reservation_id", "left").join(dining, "reservation_id", "left")
         .select(

@@ -22,7 +22,7 @@ from innsight.operators.billing import live_status, payment_ledger, stay_totals
 from innsight.operators.rooms import room_clashes
 from innsight.session import cut_lineage
 from innsight.sources.schema import STAY_STATUSES
-from innsight.sources.tables import Snapshot
+from innsight.sources.tables import Snapshot, as_declared
 
 OUTCOME_SCHEMA = "request_seq bigint, accepted boolean, reason string"
 
@@ -102,8 +102,8 @@ def create_reservations(t: Snapshot, requests: DataFrame) -> tuple[dict[str, Dat
 
 # ---------------------------------------------------------------- check-out
 
-def check_out(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Check out stays in request order.
+def admit_check_outs(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
+    """Check out stays in request order: outcomes, new rows and rewritten tables.
 
     The first request for a Checked_In stay is accepted: it raises an Unpaid
     invoice for the stay total, completes the stay, frees all its rooms
@@ -138,13 +138,18 @@ def check_out(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], D
         "order_status",
         F.when(F.col("_done") & is_status("order_status", "Open"), F.lit("Billed")).otherwise(F.col("order_status")),
     ).drop("_done")
-    changed = {
-        "invoice": t.invoice.unionByName(invoices),
+    rewritten = {
         "reservation": stays_after.select(*t.reservation.columns),
         "room": rooms_after.select(*t.room.columns),
         "dining_order": orders_after.select(*t.dining_order.columns),
     }
-    return changed, outcomes
+    return outcomes, {"invoice": invoices}, rewritten
+
+
+def check_out(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Check out stays in request order (see :func:`admit_check_outs`)."""
+    outcomes, added, rewritten = admit_check_outs(t, requests)
+    return {**rewritten, "invoice": t.invoice.unionByName(added["invoice"])}, outcomes
 
 
 # ---------------------------------------------------------------- payments
@@ -220,11 +225,15 @@ def admit_payments(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, DataFra
 def record_payments(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Admit payment requests (see :func:`admit_payments`), append them to the
     ledger and resettle the invoices they touch."""
+    outcomes, added, rewritten = paid_invoices(t, requests)
+    return {**rewritten, "payment": t.payment.unionByName(added["payment"])}, outcomes
+
+
+def paid_invoices(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
+    """Outcomes of payment requests, the new payment rows and the resettled invoices."""
     outcomes, new_payments = admit_payments(t, requests)
-    ledger = t.payment.unionByName(new_payments)
-    invoices = settle_invoices(t, new_payments, ledger).drop("touched")
-    invoices = invoices.select(*[F.col(c).cast(t.invoice.schema[c].dataType) for c in t.invoice.columns])
-    return {"payment": ledger, "invoice": invoices}, outcomes
+    invoices = settle_invoices(t, new_payments, t.payment.unionByName(new_payments))
+    return outcomes, {"payment": new_payments}, {"invoice": as_declared(invoices, "invoice")}
 
 
 # ---------------------------------------------------------------- room assignment

@@ -47,12 +47,14 @@ def customer_lifetime_value(t: Snapshot, min_value: Decimal = Decimal("2000.00")
 
 def hall_revenue_rank(t: Snapshot) -> DataFrame:
     """Halls ranked by event revenue; names are grouped without case or accents."""
-    bills = event_bill(t).withColumn("name_key", F.collate("hall_name", "UNICODE_CI_AI"))
-    halls = bills.groupBy("name_key").agg(
+    # Numbers are summed per exact spelling first; only those few rows meet the collation.
+    spelled = event_bill(t).groupBy("hall_name").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("booked_hours").alias("hours"), F.sum("hall_charge").alias("charge"))
+    halls = spelled.groupBy(F.collate("hall_name", "UNICODE_CI_AI").alias("name_key")).agg(
         F.min(F.collate("hall_name", "UTF8_BINARY")).alias("hall_name"),
-        F.count(F.lit(1)).alias("events_hosted"),
-        F.sum("booked_hours").cast("bigint").alias("total_hours"),
-        money(F.sum("hall_charge")).alias("hall_revenue"),
+        F.sum("events").alias("events_hosted"),
+        F.sum("hours").cast("bigint").alias("total_hours"),
+        money(F.sum("charge")).alias("hall_revenue"),
     )
     w = Window.orderBy(F.desc("hall_revenue"))
     return halls.select(
@@ -168,13 +170,11 @@ def repeat_guest_cohorts(t: Snapshot) -> DataFrame:
     """Per month of a guest's first stay: guests, and those back within a year."""
     used = t.reservation.filter(is_not_status("status", "Cancelled")).filter(
         F.col("check_in_date").isNotNull()).select("customer_id", "check_in_date")
-    first = used.groupBy("customer_id").agg(F.min("check_in_date").alias("first_in"))
-    back = (
-        used.join(first, "customer_id")
-        .withColumn("gap", F.datediff("check_in_date", "first_in"))
-        .groupBy("customer_id", "first_in")
-        .agg(F.bool_or((F.col("gap") >= 1) & (F.col("gap") <= 365)).alias("returned"))
-    )
+    # A guest has at most one distinct check-in date a day, so the sets stay small.
+    days = used.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sort_array(F.collect_set("check_in_date")).alias("days"))
+    gap = F.datediff(F.get("days", F.lit(1)), F.get("days", F.lit(0)))
+    back = days.select(F.get("days", F.lit(0)).alias("first_in"), F.coalesce(gap <= 365, F.lit(False)).alias("returned"))
     cohorts = back.groupBy(month_text("first_in").alias("cohort")).agg(
         F.count(F.lit(1)).alias("guests"), F.count_if("returned").alias("returned"))
     return cohorts.select(
@@ -242,13 +242,16 @@ def menu_item_sales(t: Snapshot) -> DataFrame:
     """Per menu item over all order lines: lines, orders, quantity and revenue."""
     lines = t.dining_order.select("order_id", F.explode("lines").alias("l")).select("order_id", "l.*")
     per_order = lines.groupBy("item_id", "order_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
-        F.sum("price_charged").alias("r"), F.min("item_name").alias("name"))
-    return per_order.groupBy("item_id").agg(
-        F.min("name").alias("item_name"),
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"), F.sum("price_charged").alias("r"))
+    sales = per_order.groupBy("item_id").agg(
         F.sum("n").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("orders"),
         F.sum("q").cast("bigint").alias("quantity"), money(F.sum("r")).alias("revenue"),
     )
+    # Names come from the few distinct (item, name) pairs, so the sums stay hash aggregates.
+    names = lines.select(F.col("item_id").alias("_item"), "item_name").distinct().groupBy("_item").agg(
+        F.min("item_name").alias("item_name"))
+    return sales.join(names, F.col("item_id").eqNullSafe(F.col("_item"))).select(
+        "item_id", "item_name", "lines", "orders", "quantity", "revenue")
 
 
 def dining_revenue_by_category(t: Snapshot) -> DataFrame:

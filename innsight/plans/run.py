@@ -15,10 +15,10 @@ from innsight.functions import sql_functions as sql_function_jobs
 from innsight.functions.columns import wall_clock
 from innsight.operators import access, billing, commands, quality, reports, rooms
 from innsight.plans import sql as sql_views_plan
-from innsight.session import new_job_dir
-from innsight.sources.schema import SCHEMAS, TABLES
+from innsight.session import new_job_dir, released_after
+from innsight.sources.schema import TABLES
 from innsight.sources.tables import (
-    Snapshot, conform_rows, load_tables, read_table, table_path, write_snapshot,
+    Snapshot, as_declared, conform_rows, load_tables, read_table, table_path, write_snapshot,
 )
 
 EXPORT_DAY = billing.EXPORT_DAY
@@ -292,41 +292,52 @@ def snapshot_load(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
-def _run_command(spark: SparkSession, path: str, job: str, command: str, fn) -> DataFrame:
+def _run_command(spark: SparkSession, path: str, job: str, command: str, admit) -> DataFrame:
+    """Apply one command's requests; the new version holds only new rows and rewritten tables."""
     t = _t(spark, path)
-    requests = t.desk_request.filter(F.col("command") == command)
-    changed, outcomes = fn(t, requests)
-    folder = write_snapshot({**changed, "outcomes": outcomes}, new_job_dir(spark, job))
+    with released_after():
+        outcomes, added, *rewritten = admit(t, t.desk_request.filter(F.col("command") == command))
+        tables = {name: as_declared(df, name) for name, df in (rewritten[0] if rewritten else {}).items()}
+        folder = write_snapshot({**tables, "outcomes": outcomes}, new_job_dir(spark, job), base=path,
+                                added={name: as_declared(df, name) for name, df in added.items()})
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
 def create_reservations(spark: SparkSession, path: str) -> DataFrame:
-    return _run_command(spark, path, "create_reservations", "book", commands.create_reservations)
+    return _run_command(spark, path, "create_reservations", "book", commands.admit_bookings)
 
 
 def check_out(spark: SparkSession, path: str) -> DataFrame:
-    return _run_command(spark, path, "check_out", "check_out", commands.check_out)
+    return _run_command(spark, path, "check_out", "check_out", commands.admit_check_outs)
 
 
 def record_payments(spark: SparkSession, path: str) -> DataFrame:
-    return _run_command(spark, path, "record_payments", "pay", commands.record_payments)
+    return _run_command(spark, path, "record_payments", "pay", commands.paid_invoices)
 
 
 def assign_rooms(spark: SparkSession, path: str) -> DataFrame:
-    return _run_command(spark, path, "assign_rooms", "assign_room", commands.assign_rooms)
+    def admit(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        outcomes, added = commands.admit_room_rows(t, requests)
+        return outcomes, {"reservation_room": added}
+
+    return _run_command(spark, path, "assign_rooms", "assign_room", admit)
 
 
 def apply_status_changes(spark: SparkSession, path: str) -> DataFrame:
-    return _run_command(spark, path, "apply_status_changes", "set_status", commands.apply_status_changes)
+    def admit(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict, dict[str, DataFrame]]:
+        rewritten, outcomes = commands.apply_status_changes(t, requests)
+        return outcomes, {}, rewritten
+
+    return _run_command(spark, path, "apply_status_changes", "set_status", admit)
 
 
 def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
     """Resettle every invoice named by the payment table from the full ledger."""
     t = _t(spark, path)
     settled = commands.settle_invoices(t, t.payment)
-    invoices = settled.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["invoice"]])
     outcomes = settled.select("invoice_id", "amount_paid", "status", "touched")
-    folder = write_snapshot({"invoice": invoices, "outcomes": outcomes}, new_job_dir(spark, "settle_invoices"))
+    folder = write_snapshot({"invoice": as_declared(settled, "invoice"), "outcomes": outcomes},
+                            new_job_dir(spark, "settle_invoices"), base=path)
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
@@ -337,7 +348,7 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     out = new_job_dir(spark, "cascade_delete")
     plan.write.mode("overwrite").parquet(f"{out}/plan")
     plan = spark.read.parquet(f"{out}/plan")
-    write_snapshot(quality.apply_cascade_delete(t, plan), f"{out}/tables")
+    write_snapshot(quality.apply_cascade_delete(t, plan), f"{out}/tables", base=path)
     return plan
 
 

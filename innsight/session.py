@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +28,8 @@ SESSION_DEFAULTS = {
 
 #: Frames returned by cut_lineage in this process, with the folder of each.
 _LINEAGE_FOLDERS: dict[int, tuple[DataFrame, str]] = {}
+#: Frames that cut_lineage returned inside the current released_after block.
+_MADE: ContextVar[list[DataFrame] | None] = ContextVar("made", default=None)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -90,9 +95,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     df.write.parquet(folder)
     written = spark.read.parquet(folder)
     _LINEAGE_FOLDERS[id(written)] = (written, folder)
+    if (made := _MADE.get()) is not None:
+        made.append(written)
     return written
 
 
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Delete what :func:`cut_lineage` writes inside the block when the block ends.
+
+    For jobs whose results are stored elsewhere by then.
+    """
+    token = _MADE.set([])
+    try:
+        yield
+    finally:
+        made = _MADE.get()
+        _MADE.reset(token)
+        release(*made)
+
+
 def release(*frames: DataFrame) -> None:
     """Delete the folders that :func:`cut_lineage` wrote for these frames.
 
@@ -154,7 +176,7 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = [
-    "SESSION_DEFAULTS", "build_session", "work_root", "new_job_dir", "cut_lineage", "release",
+    "SESSION_DEFAULTS", "build_session", "work_root", "new_job_dir", "cut_lineage", "release", "released_after",
     "path_exists", "write_marker", "read_marker", "list_dir", "local_path", "is_local_path",
 ]
 

@@ -9,10 +9,13 @@ reader never sees half a version.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from decimal import Decimal
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,15 +79,24 @@ def table_path(path: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, name: str, strict: bool = False) -> DataFrame:
     """Scan one table with its declared schema.
 
-    With ``strict``, the stored file schema is compared first (a footer read)
-    and any difference in column names or types raises :class:`SchemaMismatch`.
+    ``path`` is a folder of tables or a snapshot version. With ``strict``, the
+    schemas in all file footers are merged by a Spark job first; different types
+    or columns raise :class:`SchemaMismatch`.
     """
+    return _scan(spark, table_folders(spark, path).get(name, [table_path(path, name)]), name, strict)
+
+
+def _scan(spark: SparkSession, locations: list[str], name: str, strict: bool) -> DataFrame:
     declared = SCHEMAS[name]
-    location = table_path(path, name)
     if strict:
-        stored = spark.read.parquet(location).schema
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(*locations).schema
+        except (PySparkException, Py4JJavaError) as exc:
+            if "CANNOT_MERGE" in str(exc):
+                raise SchemaMismatch(f"{name}: files differ in their schemas") from exc
+            raise
         check_schema(name, stored, declared)
-    return spark.read.schema(declared).parquet(location)
+    return spark.read.schema(declared).parquet(*locations)
 
 
 def _shape(dtype) -> str:
@@ -101,12 +113,12 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
 def load_tables(spark: SparkSession, path: str, strict: bool = False) -> Snapshot:
     """The hotel tables under ``path`` (one ``NAME.parquet`` each) as a lazy snapshot.
 
-    If ``path`` holds versioned snapshots written by :func:`write_snapshot`, the
-    latest complete version is read.
+    ``path`` may also be a snapshot version written by :func:`write_snapshot`, or
+    a folder of them, of which the latest complete one is read.
     """
-    version = latest_version(spark, path)
-    base = version or path
-    return Snapshot(loader=lambda name: read_table(spark, base, name, strict=strict))
+    base = latest_version(spark, path) or path
+    folders = table_folders(spark, base)
+    return Snapshot(loader=lambda name: _scan(spark, folders.get(name, [table_path(base, name)]), name, strict))
 
 
 def fill_defaults(df: DataFrame, table: str, now=None) -> DataFrame:
@@ -153,22 +165,32 @@ def conform_rows(df: DataFrame, table: str, now=None) -> DataFrame:
     return df
 
 
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of table ``name`` in their declared types."""
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]])
+
+
 def write_snapshot(tables: Mapping[str, DataFrame], root: str, version: str | None = None,
-                   partition_by: Mapping[str, list[str]] | None = None) -> str:
-    """Write tables as a new snapshot version folder under ``root``.
+                   added: Mapping[str, DataFrame] | None = None, base: str | None = None) -> str:
+    """Write a new snapshot version folder under ``root`` and return it.
 
-    The version is marked complete only after every table is written. Returns
-    the version folder.
+    ``tables`` are written whole. With ``base``, the folder or version that the
+    change started from, the rows of ``added`` are written beside its tables and
+    its other tables are taken over as they are. The marker that completes the
+    version names the folders of every table and is written last.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark = next(iter([*tables.values(), *(added or {}).values()])).sparkSession
     version = version or f"v{time.time_ns()}"
     folder = f"{root.rstrip('/')}/{version}"
-    for name, df in tables.items():
-        writer = df.write.mode("overwrite")
-        if partition_by and name in partition_by:
-            writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(table_path(folder, name))
-    write_marker(spark, f"{folder}/{COMPLETE_MARKER}", ",".join(tables))
+    folders = {}
+    if base:
+        base = latest_version(spark, base) or base
+        folders = {name: [table_path(base, name)] for name in TABLES} | table_folders(spark, base)
+    for name, df in {**tables, **(added or {})}.items():
+        df.write.mode("overwrite").parquet(table_path(folder, name))
+        kept = folders.get(name, []) if name in (added or {}) else []
+        folders[name] = [*kept, table_path(folder, name)]
+    write_marker(spark, f"{folder}/{COMPLETE_MARKER}", json.dumps(folders))
     return folder
 
 
@@ -181,13 +203,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def version_tables(spark: SparkSession, folder: str) -> list[str]:
-    return [t for t in read_marker(spark, f"{folder}/{COMPLETE_MARKER}").split(",") if t]
-
-
-def read_version(spark: SparkSession, folder: str, base: Snapshot | None = None) -> Snapshot:
-    """The tables written in one version folder, over ``base`` for the rest."""
-    written = {name: spark.read.parquet(table_path(folder, name)) for name in version_tables(spark, folder)}
-    if base is None:
-        return Snapshot(written, names=tuple(written))
-    return base.replace(**written)
+def table_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The folders of each table of a snapshot version; empty if ``path`` is no version."""
+    marker = f"{path.rstrip('/')}/{COMPLETE_MARKER}"
+    return json.loads(read_marker(spark, marker)) if path_exists(spark, marker) else {}

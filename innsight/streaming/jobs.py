@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from innsight.functions.columns import money
 from innsight.operators import access, commands
 from innsight.operators.billing import live_status
+from innsight.session import cut_lineage
 from innsight.sources.schema import SCHEMAS
 from innsight.sources.tables import Snapshot
 from innsight.streaming.log import BatchLog, table_stream
@@ -35,33 +36,30 @@ def _run(query_writer, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- invoices
 
+SETTLED_SCHEMA = "invoice_id bigint, amount_paid decimal(18,2), status string"
+
+
 def stream_invoice_settlement(t: Snapshot, payments: DataFrame, root: str) -> DataFrame:
     """Keep invoice paid amounts and statuses current as payment rows arrive.
 
-    Each batch adds its unseen payment ids to the ledger log, re-sums the
-    touched invoices over the ledger and upserts them.
+    Payment ids are deduplicated and invoices summed in the state store; each
+    batch upserts the invoices it changed.
     """
     spark = t.spark
     log = BatchLog(spark, f"{root}/log")
-    pay_schema = SCHEMAS["payment"]
     inv = t.invoice.select("invoice_id", "total_amount")
+    sums = payments.dropDuplicates(["payment_id"]).groupBy("invoice_id").agg(
+        money(F.coalesce(F.sum("amount"), F.lit(0))).alias("amount_paid"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if log.is_committed(batch_id):
             return
-        seen = log.rows("payment", pay_schema).select("payment_id")
-        fresh = df.dropDuplicates(["payment_id"]).join(seen, "payment_id", "left_anti")
-        ledger = log.rows("payment", pay_schema).drop("batch").unionByName(fresh)
-        touched = fresh.select("invoice_id").distinct()
-        sums = ledger.join(touched, "invoice_id", "left_semi").groupBy("invoice_id").agg(
-            money(F.coalesce(F.sum("amount"), F.lit(0))).alias("amount_paid"))
-        settled = sums.join(inv, "invoice_id").select(
+        settled = df.join(inv, "invoice_id").select(
             "invoice_id", "amount_paid", live_status(F.col("amount_paid"), F.col("total_amount")).alias("status"))
-        log.write(batch_id, {"payment": fresh, "invoice": settled})
+        log.write(batch_id, {"invoice": settled})
 
-    _run(payments.writeStream.foreachBatch(batch), f"{root}/checkpoint")
-    schema = "invoice_id bigint, amount_paid decimal(18,2), status string"
-    return log.latest("invoice", spark.createDataFrame([], schema).schema, ["invoice_id"])
+    _run(sums.writeStream.outputMode("update").foreachBatch(batch), f"{root}/checkpoint")
+    return log.latest("invoice", spark.createDataFrame([], SETTLED_SCHEMA).schema, ["invoice_id"])
 
 
 def stream_daily_payments(payments: DataFrame, root: str) -> DataFrame:
@@ -169,17 +167,23 @@ def stream_bookings(t: Snapshot, requests: DataFrame, root: str) -> DataFrame:
 
 
 def stream_payment_requests(t: Snapshot, requests: DataFrame, root: str) -> DataFrame:
-    """Admit payment requests batch by batch; balances carry over through the ledger."""
-    log = _command_stream(t, requests, root, "pay", commands.admit_payments, ("payment",))
+    """Admit payment requests batch by batch; balances carry over through the ledger.
+    Each batch also writes the invoices it paid into, resettled."""
+    def admit(now: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        outcomes, added = commands.admit_payments(now, requests)
+        added = cut_lineage(added)
+        settled = commands.settle_invoices(now, added, now.payment.unionByName(added)).filter("touched")
+        return outcomes, {"payment": added, "invoice": settled.select("invoice_id", "amount_paid", "status")}
+
+    log = _command_stream(t, requests, root, "pay", admit, ("payment",))
     schema = t.spark.createDataFrame([], "request_seq bigint, accepted boolean, new_id bigint, reason string").schema
     return log.rows("outcomes", schema).drop("batch")
 
 
-def settled_invoices(t: Snapshot, log_root: str) -> DataFrame:
-    """Invoices after a payment-request stream: touched ones resettled from the ledger."""
-    log = BatchLog(t.spark, log_root)
-    added = log.rows("payment", SCHEMAS["payment"]).drop("batch")
-    return commands.settle_invoices(t, added, t.payment.unionByName(added))
+def settled_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """The invoices that a payment-request stream under ``root`` paid into, as last settled."""
+    return BatchLog(spark, f"{root}/log").latest(
+        "invoice", spark.createDataFrame([], SETTLED_SCHEMA).schema, ["invoice_id"])
 
 
 def stream_room_assignments(t: Snapshot, requests: DataFrame, root: str) -> DataFrame:

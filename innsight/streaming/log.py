@@ -9,11 +9,9 @@ are the union of committed batches; upserted rows are the latest per key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from innsight.session import list_dir, path_exists, write_marker
 from innsight.sources.tables import table_path
@@ -39,12 +37,12 @@ class BatchLog:
     def rows(self, name: str, schema: StructType) -> DataFrame:
         """Rows of ``name`` over all committed batches, with a ``batch`` column."""
         done = self.committed()
-        parts = [f"{self.root}/{name}/batch={b}" for b in done if path_exists(self.spark, f"{self.root}/{name}/batch={b}")]
-        if not parts:
+        folder = f"{self.root}/{name}"
+        if not done or not path_exists(self.spark, folder):
             return self.spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("int"))
-        frames = [self.spark.read.schema(schema).parquet(p).withColumn("batch", F.lit(b).cast("int"))
-                  for p, b in zip(parts, [int(p.rsplit("=", 1)[1]) for p in parts])]
-        return reduce(DataFrame.unionByName, frames)
+        # Batches commit in order, so only one after the last commit can be half-written.
+        stored = self.spark.read.schema(StructType(schema.fields + [StructField("batch", IntegerType())])).parquet(folder)
+        return stored.filter(F.col("batch") <= done[-1])
 
     def latest(self, name: str, schema: StructType, key: list[str]) -> DataFrame:
         """The newest committed row per ``key`` of an upserted table."""

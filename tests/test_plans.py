@@ -23,7 +23,7 @@ REPORTS = (
     "capacity_violations", "dining_outside_stay", "suspected_duplicate_payments", "check_primary_keys",
     "check_unique", "check_not_null", "check_foreign_keys", "check_row_rules", "check_enums",
     "check_type_limits", "approx_distinct_guests_by_month", "approx_nights_quantiles",
-    "stale_confirmed_stays", "payments_before_invoice",
+    "stale_confirmed_stays", "payments_before_invoice", "sql_functions",
 )
 
 
@@ -47,3 +47,25 @@ def test_stay_bill_reads_only_needed_columns(spark, data_dir):
     plan = _plan(run.guest_bill(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<customer_id:bigint,full_name:string>" in plan
     assert "email" not in plan
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as large tables get them."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+# The stay totals shuffle three tables and the requested ids, whose one shuffle the plan shows four times.
+@pytest.mark.parametrize("name, most", [
+    ("guest_bill", 5), ("outstanding_invoices", 4), ("reservation_total", 7), ("repeat_guest_cohorts", 3)])
+def test_shuffles_of_large_tables(spark, data_dir, no_broadcast, name, most):
+    plan = _plan(getattr(run, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning") <= most, plan
+
+
+def test_sql_functions_join_by_key_without_broadcast(spark, data_dir, no_broadcast):
+    plan = _plan(run.sql_functions(spark, os.path.join(data_dir, "sf0.001")))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
