@@ -31,18 +31,29 @@ from innsight.llm.shingles import mix, shingle_set
 from innsight.operators.graph import connected_components
 from innsight.session import cut_lineage, release
 
-#: Bands and registers in each, for all classes and for those that the first bands don't settle.
-COARSE, FINE = (25, 5), (200, 14)
 BASE, RATE, TOP = 1.001, 20.0, 65534
+REGISTERS = 1024
 
 _random = np.random.default_rng(20)
-_FACTORS = _random.integers(0, 1 << 31, FINE[0] * FINE[1], np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _random.integers(0, 1 << 32, FINE[0] * FINE[1], np.uint32)
+_FACTORS = _random.integers(0, 1 << 31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _random.integers(0, 1 << 32, REGISTERS, np.uint32)
+#: The registers of each of the 25 first bands.
+COARSE = np.arange(125).reshape(25, 5)
+_PICKS = _random.integers(0, REGISTERS, (900, 64))
 
 
-def sketch(shingles: np.ndarray, shape: tuple[int, int] = COARSE) -> np.ndarray:
-    """SetSketch registers (16 bits each) of a non-empty array of shingle hashes."""
-    size = shape[0] * shape[1]
+def fine_bands(percent: int) -> np.ndarray:
+    """The registers of each of 900 longer bands.
+
+    Their length follows the threshold: sets that just reach it share 11 bands or
+    more on average; at 85 percent that is 27 registers, and sets that overlap by 75
+    percent share 0.4.
+    """
+    return _PICKS[:, : int(np.clip(np.log(11 / len(_PICKS)) / np.log(min(percent, 99) / 100), 1, _PICKS.shape[1]))]
+
+
+def sketch(shingles: np.ndarray, size: int = COARSE.size) -> np.ndarray:
+    """The first ``size`` SetSketch registers (16 bits each) of a non-empty array of shingle hashes."""
     least = np.full(size, 0xFFFFFFFF, np.uint32)
     low = shingles.astype(np.uint32)
     for at in range(0, len(low), 512):
@@ -53,10 +64,10 @@ def sketch(shingles: np.ndarray, shape: tuple[int, int] = COARSE) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP + 1).astype(np.uint16)
 
 
-def band_keys(registers: np.ndarray, shape: tuple[int, int] = COARSE) -> np.ndarray:
+def band_keys(registers: np.ndarray, bands: np.ndarray = COARSE) -> np.ndarray:
     """One 64-bit key for each band of registers."""
-    keys = np.arange(shape[0], dtype=np.uint64)
-    for row in registers.reshape(shape).T:
+    keys = np.arange(len(bands), dtype=np.uint64)
+    for row in registers[bands.T]:
         keys = mix(keys + row.astype(np.uint64) + np.uint64(1))
     return keys.view(np.int64)
 
@@ -112,11 +123,12 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
                  pa.array([sketch(x).tobytes() for x in found], pa.binary())], ["node", "shingles", "registers"])
 
 
-def _fine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fine_keys(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    bands = fine_bands(percent)
     for batch in batches:
         for at in range(0, len(batch), 200):
             part = batch.slice(at, 200)
-            keys = [band_keys(sketch(np.frombuffer(x, np.uint64), FINE), FINE) for x in part["shingles"].to_pylist()]
+            keys = [band_keys(sketch(np.frombuffer(x, np.uint64), REGISTERS), bands) for x in part["shingles"].to_pylist()]
             yield pa.RecordBatch.from_arrays([part["node"], pa.array(keys, pa.list_(pa.int64()))], ["node", "bands"])
 
 
@@ -173,7 +185,7 @@ def _components(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
             # Shared passages fill the first bands; longer ones tell near copies apart.
             stubborn = active.select("node", "size").distinct()
             keys = sets.select("node", "shingles").join(stubborn.select("node"), "node").mapInArrow(
-                _fine_keys, "node binary, bands array<long>")
+                lambda batches: _fine_keys(batches, percent), "node binary, bands array<long>")
             finer = _candidates(keys.join(stubborn, "node").select("node", "size", F.explode("bands").alias("band")))
             release(active)
             active, leaders, first = _unsettled(finer, labels), 1, False
