@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from innsight.functions import sqltext as _s
 from innsight.functions.columns import (
-    money, nights, order_amount, whole_hours, zero_money,
+    is_status, money, nights, order_amount, wall_clock, whole_hours, zero_money,
 )
+from innsight.functions.fold import assign_ids, max_id
+from innsight.session import cut_lineage
 from innsight.sources.tables import Snapshot
 
 EXPORT_DAY = dt.date(2026, 8, 7)
@@ -238,6 +240,37 @@ def reservation_total(t: Snapshot) -> DataFrame:
     return stay_totals(t, ids)
 
 
+def missing_invoices(t: Snapshot, issued: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Invoices for completed stays and events that no invoice names.
+
+    Returns one outcome per such stay or event, and the new invoice rows. A row
+    whose guest is unknown is refused. New ids follow the largest existing one,
+    stays first.
+    """
+    done = is_status("status", "Completed")
+    stays = t.reservation.filter(done).join(t.invoice, "reservation_id", "left_anti").select(
+        "customer_id", F.col("reservation_id").alias("source_id")).distinct()
+    totals = stay_totals(t, stays.select(F.col("source_id").alias("reservation_id")))
+    stays = stays.join(totals.withColumnRenamed("reservation_id", "source_id"), "source_id").withColumnRenamed("total", "total_amount")
+    events = t.hall_event.filter(done).join(t.invoice, "event_id", "left_anti").select(
+        "customer_id", F.col("event_id").alias("source_id"), money(whole_hours() * F.col("hourly_rate")).alias("total_amount")).distinct()
+    guests = t.guest.select("customer_id", F.lit(True).alias("known")).distinct()
+    due = cut_lineage(stays.withColumn("source", F.lit("stay")).unionByName(events.withColumn("source", F.lit("event")))
+                      .join(guests, "customer_id", "left").withColumn("accepted", F.coalesce("known", F.lit(False))))
+    accepted = due.filter("accepted").select("source", "source_id")
+    first = max_id(t.invoice, "invoice_id")
+    ids = assign_ids(accepted.filter("source = 'stay'"), "source_id", first, "invoice_id").unionByName(
+        assign_ids(accepted.filter("source = 'event'"), "source_id", first + accepted.filter("source = 'stay'").count(), "invoice_id"))
+    outcomes = cut_lineage(due.join(ids, ["source", "source_id"], "left").select(
+        "source", "source_id", "customer_id", "total_amount", "accepted", "invoice_id",
+        F.when(~F.col("accepted"), "constraint_violation").alias("reason")))
+    new = outcomes.filter("accepted").select(
+        "invoice_id", "customer_id", F.when(F.col("source") == "stay", F.col("source_id")).alias("reservation_id"),
+        F.when(F.col("source") == "event", F.col("source_id")).alias("event_id"), wall_clock(issued).alias("issue_date"),
+        "total_amount", zero_money().alias("amount_paid"), F.lit("Unpaid").alias("status"))
+    return outcomes, new
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the tables registered as views under their names; the tests
 # compare each query above with its text here.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.operators.graph import connected_components
+from innsight.session import cut_lineage
 from innsight.sources.tables import Snapshot
 
 
@@ -45,6 +46,34 @@ def duplicate_guest_clusters(t: Snapshot) -> DataFrame:
         F.count(F.lit(1)).over(w).alias("cluster_size"))
 
 
+def merge_duplicate_guests(t: Snapshot) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """One guest record per cluster of duplicates, and the five tables after the merge.
+
+    The smallest id stays, with its own name; each other detail is the one stored
+    under the lowest id that has any. Stays, events, invoices and reviews of the
+    removed guests move to the remaining one.
+    """
+    clusters = cut_lineage(duplicate_guest_clusters(t))
+    details = ("email", "phone", "id_number", "nationality")
+    members = t.guest.join(clusters, "customer_id")
+    merged = members.groupBy("cluster_id").agg(
+        F.min_by("full_name", "customer_id").alias("full_name"),
+        *[F.coalesce(F.min_by(c, F.when(F.trim(c) != "", F.col("customer_id"))), F.min_by(c, "customer_id")).alias(c) for c in details],
+        F.first("cluster_size").alias("guests_merged")).withColumnRenamed("cluster_id", "customer_id")
+    moves = clusters.filter("customer_id != cluster_id").select("customer_id", "cluster_id")
+    tables, moved = {}, []
+    for name in ("reservation", "hall_event", "invoice", "guest_feedback"):
+        rows = t[name].join(moves, "customer_id", "left")
+        tables[name] = rows.withColumn("customer_id", F.coalesce("cluster_id", "customer_id")).select(*t[name].columns)
+        moved.append(t[name].join(moves, "customer_id").groupBy("cluster_id").agg(F.count("*").alias("n")))
+    counts = reduce(DataFrame.unionByName, moved).groupBy(F.col("cluster_id").alias("customer_id")).agg(F.sum("n").alias("rows_moved"))
+    merged = cut_lineage(merged.join(counts, "customer_id", "left").select(
+        "customer_id", "full_name", *details, "guests_merged", F.coalesce("rows_moved", F.lit(0)).cast("bigint").alias("rows_moved")))
+    others = t.guest.join(clusters, "customer_id", "left_anti")
+    tables["guest"] = others.unionByName(merged.select(*t.guest.columns))
+    return merged, tables
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the tables registered as views under their names: the same
 # links, with components found by a recursive walk.

@@ -2,7 +2,7 @@
 name. Each text is the constant defined beside the query's code."""
 
 from innsight.functions import sql_functions as functions_sql
-from innsight.operators import access, billing, commands, guests, incremental, quality, reports, rooms
+from innsight.operators import access, billing, commands, guests, incremental, patterns, quality, reports, rooms
 from innsight.plans import sql as views
 from innsight.streaming import jobs as streams
 
@@ -73,4 +73,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_invoice_settlement": streams.STREAM_INVOICE_SETTLEMENT_SQL,
     "stream_overpayment_alerts": streams.STREAM_OVERPAYMENT_ALERTS_SQL,
     "stream_access_audit": streams.STREAM_ACCESS_AUDIT_SQL,
+    "complaint_terms": patterns.COMPLAINT_TERMS_SQL,
+    "menu_item_affinity": patterns.MENU_ITEM_AFFINITY_SQL,
+    "event_clashes": patterns.EVENT_CLASHES_SQL,
 }

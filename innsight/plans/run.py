@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions import sql_functions as sql_function_jobs
 from innsight.functions.columns import wall_clock
-from innsight.operators import access, billing, commands, quality, reports, rooms
+from innsight.operators import access, billing, commands, guests, patterns, quality, reports, rooms
 from innsight.plans import sql as sql_views_plan
 from innsight.session import new_job_dir, released_after
 from innsight.sources.schema import TABLES
@@ -352,6 +352,24 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     return plan
 
 
+def raise_missing_invoices(spark: SparkSession, path: str) -> DataFrame:
+    """Invoice completed stays and events that were never invoiced."""
+    with released_after():
+        outcomes, new = billing.missing_invoices(_t(spark, path), dt.datetime.combine(EXPORT_DAY, dt.time()))
+        folder = write_snapshot({"outcomes": outcomes}, new_job_dir(spark, "raise_missing_invoices"), base=path,
+                                added={"invoice": as_declared(new, "invoice")})
+    return spark.read.parquet(table_path(folder, "outcomes"))
+
+
+def merge_duplicate_guests(spark: SparkSession, path: str) -> DataFrame:
+    """Merge guest records that are one person and move their rows to the remaining record."""
+    with released_after():
+        merged, tables = guests.merge_duplicate_guests(_t(spark, path))
+        folder = write_snapshot({name: as_declared(df, name) for name, df in tables.items()} | {"outcomes": merged},
+                                new_job_dir(spark, "merge_duplicate_guests"), base=path)
+    return spark.read.parquet(table_path(folder, "outcomes"))
+
+
 def room_night_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Write the room-night ledger partitioned by month and read it back."""
     ledger = rooms.room_night_ledger(_t(spark, path)).withColumn("stay_month", F.date_format("stay_date", "yyyy-MM"))
@@ -474,8 +492,6 @@ def occupancy_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 
 def duplicate_guest_clusters(spark: SparkSession, path: str) -> DataFrame:
-    from innsight.operators import guests
-
     return guests.duplicate_guest_clusters(_t(spark, path))
 
 
@@ -485,3 +501,15 @@ def stale_confirmed_stays(spark: SparkSession, path: str) -> DataFrame:
 
 def payments_before_invoice(spark: SparkSession, path: str) -> DataFrame:
     return reports.payments_before_invoice(_t(spark, path))
+
+
+def complaint_terms(spark: SparkSession, path: str) -> DataFrame:
+    return patterns.complaint_terms(_t(spark, path))
+
+
+def menu_item_affinity(spark: SparkSession, path: str) -> DataFrame:
+    return patterns.menu_item_affinity(_t(spark, path))
+
+
+def event_clashes(spark: SparkSession, path: str) -> DataFrame:
+    return patterns.event_clashes(_t(spark, path))
