@@ -292,15 +292,18 @@ def snapshot_load(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
-def _run_command(spark: SparkSession, path: str, job: str, command: str, admit) -> DataFrame:
+def _command_version(spark: SparkSession, path: str, job: str, command: str, admit) -> str:
     """Apply one command's requests; the new version holds only new rows and rewritten tables."""
     t = _t(spark, path)
     with released_after():
         outcomes, added, *rewritten = admit(t, t.desk_request.filter(F.col("command") == command))
         tables = {name: as_declared(df, name) for name, df in (rewritten[0] if rewritten else {}).items()}
-        folder = write_snapshot({**tables, "outcomes": outcomes}, new_job_dir(spark, job), base=path,
-                                added={name: as_declared(df, name) for name, df in added.items()})
-    return spark.read.parquet(table_path(folder, "outcomes"))
+        return write_snapshot({**tables, "outcomes": outcomes}, new_job_dir(spark, job), base=path,
+                              added={name: as_declared(df, name) for name, df in added.items()})
+
+
+def _run_command(spark: SparkSession, path: str, job: str, command: str, admit) -> DataFrame:
+    return spark.read.parquet(table_path(_command_version(spark, path, job, command, admit), "outcomes"))
 
 
 def create_reservations(spark: SparkSession, path: str) -> DataFrame:
@@ -352,6 +355,15 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     return plan
 
 
+def snapshot_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Check out departing stays, take payments on the version that this wrote, and
+    list the rows that the two jobs inserted or updated."""
+    left = _command_version(spark, path, "snapshot_changes", "check_out", commands.admit_check_outs)
+    paid = _command_version(spark, left, "snapshot_changes", "pay", commands.paid_invoices)
+    return quality.changed_rows(_t(spark, path), _t(spark, paid),
+                                ("reservation", "reservation_room", "dining_order", "invoice", "payment", "room"))
+
+
 def raise_missing_invoices(spark: SparkSession, path: str) -> DataFrame:
     """Invoice completed stays and events that were never invoiced."""
     with released_after():

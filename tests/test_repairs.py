@@ -55,3 +55,17 @@ def test_merged_guests_leave_no_duplicates(spark, data_dir, versions):
         assert after[name].join(gone, "customer_id", "left_semi").count() == 0
         moved += before[name].join(gone, "customer_id", "left_semi").count()
     assert moved == sum(r.rows_moved for r in merged)
+
+
+def test_changes_lead_from_the_start_to_the_last_version(spark, data_dir, versions):
+    base = os.path.join(data_dir, "sf0.001")
+    got = {(r.table_name, r.row_key): r.change for r in run.snapshot_changes(spark, base).collect()}
+    before, after = load_tables(spark, base), load_tables(spark, versions[-1], strict=True)
+    want = {}
+    for name, key in (("reservation", 1), ("reservation_room", 2), ("dining_order", 1), ("invoice", 1), ("payment", 1), ("room", 1)):
+        old, new = ([tuple(map(str, r)) for r in t[name].select(*before[name].columns).collect()] for t in (before, after))
+        assert len(set(old)) <= len(set(new))
+        known = {r[:key] for r in old}
+        want |= {(name, "|".join(r[:key])): "updated" if r[:key] in known else "inserted" for r in set(new) - set(old)}
+    assert got == want
+    assert {"inserted", "updated"} == set(got.values()) and len(versions) == 2
