@@ -178,10 +178,51 @@ def test_text_scores(docs, empty):
     assert context_tree.text_scores(empty).count() == 0
 
 
+def test_context_tree_equals_brute_force():
+    text = ("abracadabra é " * 3 + "abrakadabra bar cab " * 2).encode()
+    data = [(bytes(7) + text + b"\0")[k: k + 8][::-1] for k in range(len(text) + 1)]  # own byte, then its context, the latest first
+    log_kt = lambda z, o: math.lgamma(z + 0.5) + math.lgamma(o + 0.5) - math.lgamma(z + o + 1) - math.log(math.pi)
+
+    def node(rows, depth, level, asked):
+        """Log probability of the decisions in rows, and the chance of a one after the context asked for."""
+        ones = sum(r[0] >> (7 - level) & 1 for r in rows)
+        own, estimate = log_kt(len(rows) - ones, ones), (ones + 0.5) / (len(rows) + 1)
+        if depth == 7:
+            return own, estimate
+        below = {c: node([r for r in rows if r[depth + 1] == c], depth + 1, level, asked) for c in {r[depth + 1] for r in rows} | {asked[depth + 1]}}
+        both = np.logaddexp(own, sum(x[0] for x in below.values())) - math.log(2)
+        share = math.exp(own - math.log(2) - both)
+        return both, share * estimate + (1 - share) * below[asked[depth + 1]][1]
+
+    asked = [data[9], data[30], data[-1], data[40]]
+    keys, times = np.unique(context_tree.contexts(text), return_counts=True)
+    branches = context_tree.Branches(keys, times)
+    costs = branches.costs(context_tree.top_weights(*branches.evidence()))
+    for row in asked:
+        ones = [node([r for r in data if r[0] >> (8 - k) == row[0] >> (8 - k)], 0, k, row)[1] for k in range(8)]
+        want = sum(math.log10(one if row[0] >> (7 - k) & 1 else 1 - one) for k, one in enumerate(ones))
+        got = costs[np.searchsorted(keys, context_tree.contexts(text)[data.index(row)])]
+        assert got == pytest.approx(want, abs=1e-6)
+
+
 def test_context_tree_is_a_distribution():
-    counts = np.zeros(64**4, np.float32)
-    counts[np.random.default_rng(0).integers(0, 64**4, 5000)] += 3
-    assert np.allclose((10.0 ** context_tree.context_tree(counts).reshape(-1, 64)).sum(axis=1), 1, atol=1e-4)
+    text = " ".join(_words(5, 400)).encode()
+    seen, times = np.unique(context_tree.contexts(text), return_counts=True)
+    keys = np.unique((seen[:50, None] >> 8 << 8 | np.arange(256, dtype=np.uint64)).ravel())
+    every = np.union1d(keys, seen)
+    counts = np.zeros(len(every), np.int64)
+    counts[np.searchsorted(every, seen)] = times
+    branches = context_tree.Branches(every, counts)
+    costs = branches.costs(context_tree.top_weights(*branches.evidence()))
+    assert np.allclose((10.0 ** costs[np.searchsorted(every, keys)]).reshape(-1, 256).sum(axis=1), 1, atol=1e-6)
+
+
+def test_text_scores_use_long_contexts(spark):
+    rng = random.Random(1)
+    text = lambda: "".join(f"{d}.....{d}" for d in (rng.choice("12345678") for _ in range(300)))
+    got = context_tree.text_scores(spark.createDataFrame([(k, text()) for k in range(40)], "doc_id long, text string")).filter("held_out").collect()
+    # One digit of each pair is free, the other follows from the one six bytes before.
+    assert got and all(r.score > -300 * math.log10(8) * 1.2 for r in got)
 
 
 def test_main_text_of_pages(spark):
