@@ -30,10 +30,12 @@ def _fingerprints(docs: DataFrame, least_words: int, sure_words: int) -> DataFra
                          F.size(F.split(F.trim("content"), r"[ \t\r\f\x0B]+")).alias("words"), (F.trim("content") != "").alias("full"))
     lines = lines.filter("full").drop("full")
     doc = Window.partitionBy("row_key", "doc_id")
+    # A longer line counts as sure_words, so that the lines after it stay in reach.
+    lines = lines.withColumn("words", F.least("words", F.lit(sure_words)))
     lines = lines.withColumn("start", F.sum("words").over(doc.orderBy("line")) - F.col("words"))
     by_start = doc.orderBy("start")
     gram = by_start.rangeBetween(0, least_words - 1)
-    before, after = by_start.rangeBetween(-sure_words, -1), by_start.rangeBetween(1, least_words + sure_words)
+    before, after = by_start.rangeBetween(-sure_words, -1), by_start.rangeBetween(1, 2 * sure_words)
     lines = (
         lines.withColumn("run", F.collect_list("hash").over(gram))
         .withColumn("held", F.max(F.col("start") + F.col("words")).over(gram) - F.col("start"))

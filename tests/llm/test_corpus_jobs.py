@@ -116,6 +116,13 @@ def test_repeated_passages_are_cut_from_later_documents(docs, empty):
     assert repeated_lines.without_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_after_a_long_one_are_cut_with_it(spark):
+    passage = "\n".join([" ".join(_words(70, 20)), " ".join(_words(71, 130)), " ".join(_words(72, 12)), "the end"])
+    rows = spark.createDataFrame([(1, passage), (2, passage), (3, "own start\n" + passage + "\nown end")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.without_repeated_lines(rows).collect()}
+    assert got == {1: passage, 2: "", 3: "own start\nown end"}
+
+
 def test_quality_statistics_and_outliers(spark, docs, empty):
     got = {r.doc_id: r for r in quality_rules.judged(docs).collect()}
     for i, text in _texts().items():
