@@ -30,6 +30,8 @@ def _fingerprints(docs: DataFrame, least_words: int, sure_words: int) -> DataFra
                          F.size(F.split(F.trim("content"), r"[ \t\r\f\x0B]+")).alias("words"), (F.trim("content") != "").alias("full"))
     lines = lines.filter("full").drop("full")
     doc = Window.partitionBy("row_key", "doc_id")
+    # Rows that repeat both doc_id and text count once.
+    lines = lines.withColumn("above", F.lag("line").over(doc.orderBy("line"))).filter("above is null or above < line").drop("above")
     # A longer line counts as sure_words, so that the lines after it stay in reach.
     lines = lines.withColumn("words", F.least("words", F.lit(sure_words)))
     lines = lines.withColumn("start", F.sum("words").over(doc.orderBy("line")) - F.col("words"))
@@ -66,7 +68,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, sure_words:
     Documents come in order of doc_id, those without one first. Rows that repeat
     both doc_id and text count as one document.
     """
-    prints = _fingerprints(docs, least_words, sure_words).dropDuplicates(["row_key", "doc_id", "line"])
+    prints = _fingerprints(docs, least_words, sure_words)
     place = F.struct("doc_id", "row_key", "line", F.col("left.hash").alias("left"), F.col("right.hash").alias("right"))
     first = prints.groupBy("gram").agg(F.count("*").alias("places"), F.min(place).alias("origin")).filter("places > 1")
     later = prints.join(first, "gram").filter(

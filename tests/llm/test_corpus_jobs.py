@@ -123,6 +123,13 @@ def test_short_lines_after_a_long_one_are_cut_with_it(spark):
     assert got == {1: passage, 2: "", 3: "own start\nown end"}
 
 
+def test_repeated_rows_lose_passages_of_earlier_documents(spark):
+    passage = "\n".join(" ".join(_words(80 + k, 9)) for k in range(12))
+    rows = spark.createDataFrame([(1, "first\n" + passage), *[(2, "second\n" + passage + "\nend")] * 2], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text, r.removed_lines) for r in repeated_lines.without_repeated_lines(rows).collect())
+    assert got == [(1, "first\n" + passage, 0), (2, "second\nend", 12), (2, "second\nend", 12)]
+
+
 def test_quality_statistics_and_outliers(spark, docs, empty):
     got = {r.doc_id: r for r in quality_rules.judged(docs).collect()}
     for i, text in _texts().items():
