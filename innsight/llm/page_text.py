@@ -2,9 +2,11 @@
 
 Each page is cut into blocks of text, each under a path of containers: tags with
 their classes, digits removed. Menus, adverts and other extras are left out by tag,
-class or id. The deepest path that holds nearly all remaining prose of a page gets
-the page's vote; the most frequent path of a host wins, and every page is read again
-from that path. A page without it is read from its own path.
+class or id. The deepest path that holds nearly all remaining prose of a page leads to
+its article. The page votes for the outermost container on it that is marked as content,
+or for the whole path if none is, and for a wider one if the headline stands outside.
+The most frequent path of a host wins, and every page is read again from that path. A
+page without it is read from its own path.
 """
 
 from __future__ import annotations
@@ -36,15 +38,18 @@ EXTRA_WORDS = {
     "promo", "promoted", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "skip", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
+#: Tags, and words in a class or id, of containers that hold a whole article with its headline.
+CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
-def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(container path, text) of each block of text outside extras, in page order."""
-    found, text, stack, at, extra = [], [], [], 0, 0
+
+def _blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
+    """(container path, text, whether it is a headline) of each block of text outside extras, in page order."""
+    found, text, stack, at, extra, headline = [], [], [], 0, 0, False
 
     def close() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            found.append((tuple(x[1] for x in stack), words))
+            found.append((tuple(x[1] for x in stack), words, headline))
         text.clear()
 
     for token in _TOKEN.finditer(page):
@@ -57,6 +62,7 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if tag not in BLOCKS:
             continue
         close()
+        headline = tag == "h1" and not (token[2] or token[5])
         if tag not in CONTAINERS:
             continue
         if token[2] or token[5]:
@@ -77,13 +83,22 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
-def _best_path(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
-    """The deepest path that holds at least nine tenths of the prose."""
+def _best_path(blocks: list[tuple[tuple[str, ...], str, bool]]) -> tuple[str, ...]:
+    """The outermost content container around nine tenths of the prose, or the deepest of any kind; a wider one if only that has a headline."""
     held: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, text in blocks:
+    headed = set()
+    for path, text, headline in blocks:
         for k in range(len(path) + 1):
             held[path[:k]] += len(text)
-    return max((p for p, n in held.items() if 10 * n >= 9 * held[()]), key=len, default=())
+            if headline:
+                headed.add(path[:k])
+    path = max((p for p, n in held.items() if 10 * n >= 9 * held[()]), key=len, default=())
+    for k, name in enumerate(path):
+        tag, *words = name.split(".")
+        if tag not in ("html", "body") and CONTENT_WORDS & {tag, *words}:
+            path = path[: k + 1]
+            break
+    return next((path[:k] for k in range(len(path), -1, -1) if path[:k] in headed), path)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +113,9 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, texts = batch.slice(at, 500), []
             for page, path in zip(part["html"], part["path"]):
                 blocks, want = _blocks(page.as_py() or ""), tuple((path.as_py() or "").split())
-                if not any(p[: len(want)] == want for p, _ in blocks):
+                if not any(p[: len(want)] == want for p, *_ in blocks):
                     want = _best_path(blocks)
-                texts.append("\n".join(text for p, text in blocks if p[: len(want)] == want))
+                texts.append("\n".join(text for p, text, _ in blocks if p[: len(want)] == want))
             yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

@@ -249,6 +249,15 @@ def test_main_text_of_pages(spark):
     assert got[9].text == got[11].text == "" and got[10].text == "only this" and got[10].n_chars == 9
 
 
+@pytest.mark.parametrize("around, inner", [("article", "body"), ("div class=post", "body"), ("div class=x", "body"), ("div class=x", "content")])
+def test_main_text_keeps_what_stands_beside_the_body_container(spark, around, inner):
+    body = "<h1>Headline</h1><p>Standfirst.</p><div class=" + inner + ">" + "<p>A long paragraph of the article.</p>" * 20 + "</div><p>Written by A. Author.</p>"
+    page = "<html><body><nav>Menu</nav><" + around + ">" + body + "</" + around.split()[0] + "><div class=sidebar>Other news</div></body></html>"
+    rows = spark.createDataFrame([(k, f"http://h.example/{k}", page) for k in range(3)], "page_id long, url string, html string")
+    want = "\n".join(["Headline", "Standfirst.", *["A long paragraph of the article."] * 20, "Written by A. Author."])
+    assert {r.text for r in page_text.main_text(rows).collect()} == {want}
+
+
 def test_licence_notices(spark, docs):
     rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(
         [(100, "x y z\nReleased under the MIT License."), (101, "The driver's license was renewed."), (102, "All rights reserved.")], "doc_id long, text string"))
