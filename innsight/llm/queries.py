@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from innsight.llm.collocations import collocations
 from innsight.llm.context_tree import text_scores
 from innsight.llm.decontamination import contamination
 from innsight.llm.licences import licence_notices
 from innsight.llm.mixing import mixture
 from innsight.llm.near_duplicates import near_duplicate_groups
+from innsight.llm.packing import packed
 from innsight.llm.page_text import main_text
 from innsight.llm.quality_rules import judged
 from innsight.llm.repeated_lines import without_repeated_lines
@@ -62,3 +66,14 @@ def page_texts(spark: SparkSession, path: str) -> DataFrame:
 def licences(spark: SparkSession, path: str) -> DataFrame:
     """Licence notices in documents."""
     return licence_notices(_read(spark, path, "documents"))
+
+
+def packed_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """The place of every document in training sequences of 2048 tokens. The environment
+    variable TOKENIZER_DIR names the folder of the vocabulary."""
+    return packed(_read(spark, path, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def phrases(spark: SparkSession, path: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return collocations(_read(spark, path, "documents"))
