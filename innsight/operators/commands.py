@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.columns import canonical, is_not_status, is_status, money, status_key, zero_money
@@ -22,11 +22,16 @@ from innsight.operators.billing import live_status, payment_ledger, stay_totals
 from innsight.operators.rooms import room_clashes
 from innsight.session import cut_lineage
 from innsight.sources.schema import STAY_STATUSES
-from innsight.sources.tables import Snapshot, as_declared
+from innsight.sources.tables import Snapshot, as_declared, patched
 
 OUTCOME_SCHEMA = "request_seq bigint, accepted boolean, reason string"
 
 
+def new_values(**columns: Column) -> Column:
+    """The struct of changed columns in a patch."""
+    return F.struct(*[value.alias(name) for name, value in columns.items()]).alias("new")
+
+
 def _room_gate(t: Snapshot) -> DataFrame:
     """Per room: whether its recorded status lets it be booked at all."""
     return t.room.select(
@@ -97,13 +102,13 @@ def create_reservations(t: Snapshot, requests: DataFrame) -> tuple[dict[str, Dat
     """Admit booking requests in order and write each accepted stay with its room;
     returns the changed tables and the outcomes (see :func:`admit_bookings`)."""
     outcomes, added = admit_bookings(t, requests)
-    return {name: t[name].unionByName(rows) for name, rows in added.items()}, outcomes
+    return {name: t[name].unionByName(rows, allowMissingColumns=True) for name, rows in added.items()}, outcomes
 
 
 # ---------------------------------------------------------------- check-out
 
 def admit_check_outs(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
-    """Check out stays in request order: outcomes, new rows and rewritten tables.
+    """Check out stays in request order: outcomes, new rows and patches of stored ones.
 
     The first request for a Checked_In stay is accepted: it raises an Unpaid
     invoice for the stay total, completes the stay, frees all its rooms
@@ -128,28 +133,22 @@ def admit_check_outs(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[
         F.lit(None).cast("bigint").alias("event_id"), F.col("submitted_at").alias("issue_date"),
         F.col("total").cast("decimal(10,2)").alias("total_amount"),
         F.lit(Decimal("0.00")).cast("decimal(10,2)").alias("amount_paid"), F.lit("Unpaid").alias("status"))
-    gone = done.select("reservation_id").withColumn("_done", F.lit(True))
-    stays_after = t.reservation.join(gone, "reservation_id", "left").withColumn(
-        "status", F.when(F.col("_done"), F.lit("Completed")).otherwise(F.col("status"))).drop("_done")
-    freed = t.reservation_room.join(gone, "reservation_id").select("room_id").distinct().withColumn("_free", F.lit(True))
-    rooms_after = t.room.join(freed, "room_id", "left").withColumn(
-        "status", F.when(F.col("_free"), F.lit("Available")).otherwise(F.col("status"))).drop("_free")
-    orders_after = t.dining_order.join(gone, "reservation_id", "left").withColumn(
-        "order_status",
-        F.when(F.col("_done") & is_status("order_status", "Open"), F.lit("Billed")).otherwise(F.col("order_status")),
-    ).drop("_done")
-    rewritten = {
-        "reservation": stays_after.select(*t.reservation.columns),
-        "room": rooms_after.select(*t.room.columns),
-        "dining_order": orders_after.select(*t.dining_order.columns),
+    gone = done.select("reservation_id").distinct()
+    freed = t.reservation_room.join(gone, "reservation_id").select("room_id").distinct()
+    billed = t.dining_order.filter(is_status("order_status", "Open")).join(gone, "reservation_id").select("order_id").distinct()
+    changed = {
+        "reservation": gone.select("reservation_id", new_values(status=F.lit("Completed"))),
+        "room": freed.select("room_id", new_values(status=F.lit("Available"))),
+        "dining_order": billed.select("order_id", new_values(order_status=F.lit("Billed"))),
     }
-    return outcomes, {"invoice": invoices}, rewritten
+    return outcomes, {"invoice": invoices}, changed
 
 
 def check_out(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Check out stays in request order (see :func:`admit_check_outs`)."""
-    outcomes, added, rewritten = admit_check_outs(t, requests)
-    return {**rewritten, "invoice": t.invoice.unionByName(added["invoice"])}, outcomes
+    outcomes, added, changed = admit_check_outs(t, requests)
+    return {**{name: patched(t[name], patch) for name, patch in changed.items()},
+            "invoice": t.invoice.unionByName(added["invoice"], allowMissingColumns=True)}, outcomes
 
 
 # ---------------------------------------------------------------- payments
@@ -229,6 +228,23 @@ def record_payments(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFra
     return {**rewritten, "payment": t.payment.unionByName(added["payment"])}, outcomes
 
 
+def resettled(t: Snapshot, new_payments: DataFrame) -> DataFrame:
+    """A patch that settles the invoices named by ``new_payments`` from the ledger and these payments."""
+    touched = new_payments.select("invoice_id").distinct()
+    ledger = t.payment.join(touched, "invoice_id", "left_semi").unionByName(new_payments)
+    sums = payment_ledger(t.replace(payment=ledger)).select("invoice_id", "received")
+    received = F.coalesce("received", zero_money())
+    return t.invoice.select("invoice_id", "total_amount").join(sums, "invoice_id").select(
+        "invoice_id", new_values(amount_paid=received, status=live_status(received, F.col("total_amount")))).dropDuplicates(["invoice_id"])
+
+
+def take_payments(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
+    """Outcomes of payment requests, the new payment rows and a patch of their invoices."""
+    outcomes, new_payments = admit_payments(t, requests)
+    new_payments = cut_lineage(new_payments)
+    return outcomes, {"payment": new_payments}, {"invoice": resettled(t, new_payments)}
+
+
 def paid_invoices(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
     """Outcomes of payment requests, the new payment rows and the resettled invoices."""
     outcomes, new_payments = admit_payments(t, requests)
@@ -314,6 +330,13 @@ def status_changes(t: Snapshot, requests: DataFrame) -> DataFrame:
 
 
 def apply_status_changes(t: Snapshot, requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Apply stay status changes in order; returns the changed tables and the final status
+    of every room (see :func:`status_patches`)."""
+    outcome, patches = status_patches(t, requests)
+    return {name: patched(t[name], patch) for name, patch in patches.items()}, outcome
+
+
+def status_patches(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Apply stay status changes in order and update the stays' rooms.
 
     An effective change to Checked_In sets the stay's rooms Occupied; to
@@ -339,13 +362,10 @@ def apply_status_changes(t: Snapshot, requests: DataFrame) -> tuple[dict[str, Da
     last = Window.partitionBy("reservation_id").orderBy(F.desc("request_seq"))
     final_stay = changes.withColumn("_rn", F.row_number().over(last)).filter("_rn = 1").select(
         "reservation_id", F.col("new_status").alias("_latest"))
-    stays = t.reservation.join(final_stay, "reservation_id", "left").withColumn(
-        "status", F.coalesce(canonical("_latest", STAY_STATUSES), F.col("status"))).drop("_latest")
-    changed = {
-        "reservation": stays.select(*t.reservation.columns),
-        "room": rooms.select(*t.room.columns[:3], F.col("_new").alias("status"), *t.room.columns[4:]),
+    return outcome, {
+        "reservation": final_stay.select("reservation_id", new_values(status=canonical("_latest", STAY_STATUSES))),
+        "room": outcome.filter("changed").select("room_id", new_values(status=F.col("status"))),
     }
-    return changed, outcome
 
 
 # ---------------------------------------------------------------- reference SQL

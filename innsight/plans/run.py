@@ -293,12 +293,11 @@ def snapshot_load(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _command_version(spark: SparkSession, path: str, job: str, command: str, admit) -> str:
-    """Apply one command's requests; the new version holds only new rows and rewritten tables."""
+    """Apply one command's requests; the new version holds only new rows and the files with changed ones."""
     t = _t(spark, path)
     with released_after():
-        outcomes, added, *rewritten = admit(t, t.desk_request.filter(F.col("command") == command))
-        tables = {name: as_declared(df, name) for name, df in (rewritten[0] if rewritten else {}).items()}
-        return write_snapshot({**tables, "outcomes": outcomes}, new_job_dir(spark, job), base=path,
+        outcomes, added, *changed = admit(t, t.desk_request.filter(F.col("command") == command))
+        return write_snapshot({"outcomes": outcomes}, new_job_dir(spark, job), base=path, changed=changed[0] if changed else {},
                               added={name: as_declared(df, name) for name, df in added.items()})
 
 
@@ -315,7 +314,7 @@ def check_out(spark: SparkSession, path: str) -> DataFrame:
 
 
 def record_payments(spark: SparkSession, path: str) -> DataFrame:
-    return _run_command(spark, path, "record_payments", "pay", commands.paid_invoices)
+    return _run_command(spark, path, "record_payments", "pay", commands.take_payments)
 
 
 def assign_rooms(spark: SparkSession, path: str) -> DataFrame:
@@ -328,8 +327,8 @@ def assign_rooms(spark: SparkSession, path: str) -> DataFrame:
 
 def apply_status_changes(spark: SparkSession, path: str) -> DataFrame:
     def admit(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict, dict[str, DataFrame]]:
-        rewritten, outcomes = commands.apply_status_changes(t, requests)
-        return outcomes, {}, rewritten
+        outcome, patches = commands.status_patches(t, requests)
+        return outcome, {}, patches
 
     return _run_command(spark, path, "apply_status_changes", "set_status", admit)
 
@@ -359,7 +358,7 @@ def snapshot_changes(spark: SparkSession, path: str) -> DataFrame:
     """Check out departing stays, take payments on the version that this wrote, and
     list the rows that the two jobs inserted or updated."""
     left = _command_version(spark, path, "snapshot_changes", "check_out", commands.admit_check_outs)
-    paid = _command_version(spark, left, "snapshot_changes", "pay", commands.paid_invoices)
+    paid = _command_version(spark, left, "snapshot_changes", "pay", commands.take_payments)
     return quality.changed_rows(_t(spark, path), _t(spark, paid),
                                 ("reservation", "reservation_room", "dining_order", "invoice", "payment", "room"))
 

@@ -13,19 +13,24 @@ import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from decimal import Decimal
+from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from innsight.functions.columns import canonical, nights, wall_clock
-from innsight.session import list_dir, path_exists, read_marker, write_marker
+from innsight.session import cut_lineage, list_dir, path_exists, read_marker, release, write_marker
 from innsight.sources.schema import DEFAULTS, ENUMS, SCHEMAS, TABLES
 
 COMPLETE_MARKER = "_VERSION_COMPLETE"
 
+#: Columns that conformed tables have beside the declared ones, derived from them.
+DERIVED: dict[str, dict[str, Callable[[], Column]]] = {"reservation": {"num_nights": nights}}
+
 
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from the declared schema."""
@@ -86,8 +91,9 @@ def read_table(spark: SparkSession, path: str, name: str, strict: bool = False)
     return _scan(spark, table_folders(spark, path).get(name, [table_path(path, name)]), name, strict)
 
 
-def _scan(spark: SparkSession, locations: list[str], name: str, strict: bool) -> DataFrame:
-    declared = SCHEMAS[name]
+def _scan(spark: SparkSession, locations: list[str], name: str, strict: bool, derived: StructType = StructType()) -> DataFrame:
+    """Scan files of one table. ``derived`` columns are computed for rows stored without them."""
+    declared = StructType([*SCHEMAS[name], *derived])
     if strict:
         try:
             stored = spark.read.option("mergeSchema", "true").parquet(*locations).schema
@@ -96,7 +102,8 @@ def _scan(spark: SparkSession, locations: list[str], name: str, strict: bool) ->
                 raise SchemaMismatch(f"{name}: files differ in their schemas") from exc
             raise
         check_schema(name, stored, declared)
-    return spark.read.schema(declared).parquet(*locations)
+    rows = spark.read.schema(declared).parquet(*locations)
+    return rows.withColumns({f.name: F.coalesce(f.name, DERIVED[name][f.name]()) for f in derived}) if derived else rows
 
 
 def _shape(dtype) -> str:
@@ -117,8 +124,9 @@ def load_tables(spark: SparkSession, path: str, strict: bool = False) -> Snapsho
     a folder of them, of which the latest complete one is read.
     """
     base = latest_version(spark, path) or path
-    folders = table_folders(spark, base)
-    return Snapshot(loader=lambda name: _scan(spark, folders.get(name, [table_path(base, name)]), name, strict))
+    folders, derived = _version(spark, base)
+    return Snapshot(loader=lambda name: _scan(
+        spark, folders.get(name, [table_path(base, name)]), name, strict, derived.get(name, StructType())))
 
 
 def fill_defaults(df: DataFrame, table: str, now=None) -> DataFrame:
@@ -170,27 +178,70 @@ def as_declared(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]])
 
 
+def patched(rows: DataFrame, patch: DataFrame) -> DataFrame:
+    """``rows`` with new values in the rows that ``patch`` names.
+
+    ``patch`` has the columns of a key, each key once, and a struct ``new`` of the
+    columns to change. Rows with a null in their key are never changed.
+    """
+    keys = [c for c in patch.columns if c != "new"]
+    changed = patch.schema["new"].dataType.fieldNames()
+    named = patch.select(*[F.col(k).alias(f"patch_{k}") for k in keys], F.col("new").alias("patch_new"))
+    both = rows.join(named, reduce(Column.__and__, [F.col(k) == F.col(f"patch_{k}") for k in keys]), "left")
+    return both.select(*[
+        F.when(F.col("patch_new").isNotNull(), F.col("patch_new")[f.name]).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
+        if f.name in changed else F.col(f.name) for f in rows.schema])
+
+
+def _rewrite(spark: SparkSession, name: str, locations: list[str], patch: DataFrame, folder: str) -> list[str]:
+    """Apply a patch by rewriting only the files that hold a row it names; returns the table's files.
+
+    Exports and inserts come in order of their ids, so a day's changes meet few files.
+    """
+    rows = _scan(spark, locations, name, False)
+    files = set(map(unquote, rows.inputFiles()))
+    patch = cut_lineage(patch)
+    keys = [c for c in patch.columns if c != "new"]
+    hit = rows.select(*keys, F.input_file_name().alias("file")).join(patch.select(*keys), keys, "left_semi")
+    # File names only: a few bytes for each file that changes.
+    touched = {unquote(row.file) for row in hit.select("file").distinct().collect()}
+    if touched:
+        patched(_scan(spark, sorted(touched), name, False), patch).write.parquet(folder)
+    release(patch)
+    return [*sorted(files - touched), folder] if touched else locations
+
+
 def write_snapshot(tables: Mapping[str, DataFrame], root: str, version: str | None = None,
-                   added: Mapping[str, DataFrame] | None = None, base: str | None = None) -> str:
+                   added: Mapping[str, DataFrame] | None = None, base: str | None = None,
+                   changed: Mapping[str, DataFrame] | None = None) -> str:
     """Write a new snapshot version folder under ``root`` and return it.
 
     ``tables`` are written whole. With ``base``, the folder or version that the
-    change started from, the rows of ``added`` are written beside its tables and
-    its other tables are taken over as they are. The marker that completes the
-    version names the folders of every table and is written last.
+    change started from, the rows of ``added`` are written beside its tables, the
+    patches in ``changed`` (see :func:`patched`) rewrite only the files with rows that
+    change, and all else is taken over as it is. The marker that completes the
+    version names the places of every table and is written last.
     """
-    spark = next(iter([*tables.values(), *(added or {}).values()])).sparkSession
+    added, changed = added or {}, changed or {}
+    spark = next(iter([*tables.values(), *added.values(), *changed.values()])).sparkSession
     version = version or f"v{time.time_ns()}"
     folder = f"{root.rstrip('/')}/{version}"
-    folders = {}
+    folders, derived = {}, {}
     if base:
         base = latest_version(spark, base) or base
-        folders = {name: [table_path(base, name)] for name in TABLES} | table_folders(spark, base)
-    for name, df in {**tables, **(added or {})}.items():
+        folders, derived = _version(spark, base)
+        folders = {name: [table_path(base, name)] for name in TABLES} | folders
+    for name, patch in changed.items():
+        folders[name] = _rewrite(spark, name, folders[name], patch, table_path(folder, f"{name}_changed"))
+    for name, df in {**tables, **added}.items():
         df.write.mode("overwrite").parquet(table_path(folder, name))
-        kept = folders.get(name, []) if name in (added or {}) else []
+        kept = folders.get(name, []) if name in added else []
         folders[name] = [*kept, table_path(folder, name)]
-    write_marker(spark, f"{folder}/{COMPLETE_MARKER}", json.dumps(folders))
+        extra = StructType([f for f in df.schema if f.name in DERIVED.get(name, ())])
+        if name in tables:
+            derived[name] = extra
+    content = {"folders": folders, "derived": {name: fields.json() for name, fields in derived.items() if fields}}
+    write_marker(spark, f"{folder}/{COMPLETE_MARKER}", json.dumps(content))
     return folder
 
 
@@ -203,7 +254,15 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def table_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The folders of each table of a snapshot version; empty if ``path`` is no version."""
+def _version(spark: SparkSession, path: str) -> tuple[dict[str, list[str]], dict[str, StructType]]:
+    """Where a snapshot version keeps each table, and its derived columns; empty if ``path`` is no version."""
     marker = f"{path.rstrip('/')}/{COMPLETE_MARKER}"
-    return json.loads(read_marker(spark, marker)) if path_exists(spark, marker) else {}
+    if not path_exists(spark, marker):
+        return {}, {}
+    content = json.loads(read_marker(spark, marker))
+    return content["folders"], {name: StructType.fromJson(json.loads(fields)) for name, fields in content["derived"].items()}
+
+
+def table_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files and folders of each table of a snapshot version; empty if ``path`` is no version."""
+    return _version(spark, path)[0]
