@@ -41,22 +41,16 @@ def _room_gate(t: Snapshot) -> DataFrame:
 
 # ---------------------------------------------------------------- bookings
 
-def admit_bookings(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Admit booking requests in order: outcomes, and the new stay and room rows.
-
-    Reasons, first failing: room_unavailable (the availability test, counting
-    stays accepted earlier as Confirmed), over_capacity (guests above the room
-    type's limit), constraint_violation (NULL field, check-out on or before
-    check-in, unknown guest or staff member).
-    """
+def booking_facts(t: Snapshot, requests: DataFrame) -> DataFrame:
+    """Booking requests with what doesn't depend on other requests: their room's type, and in
+    ``_later`` the reason to refuse them if the room is free."""
     req = requests.select("request_seq", "customer_id", "staff_id", "room_id", "check_in", "check_out", "num_guests")
     types = F.broadcast(t.room_type.select("room_type_id", "max_occupancy", "base_rate"))
     rooms = _room_gate(t).join(types, "room_type_id", "left")
-    clash = room_clashes(t, req.withColumn("exclude_id", F.lit(None).cast("bigint"))).withColumn("_clash", F.lit(True))
     guests = t.guest.select("customer_id", F.lit(True).alias("_guest")).dropDuplicates(["customer_id"])
     staff = F.broadcast(t.staff.select("staff_id", F.lit(True).alias("_staff")).dropDuplicates(["staff_id"]))
     r = (
-        req.join(rooms, "room_id", "left").join(clash, "request_seq", "left")
+        req.join(rooms, "room_id", "left")
         .join(guests, "customer_id", "left").join(staff, "staff_id", "left")
     )
     missing = (
@@ -68,8 +62,22 @@ def admit_bookings(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[st
         .when(missing | (F.col("check_out") <= F.col("check_in")) | F.col("_guest").isNull() | F.col("_staff").isNull(),
               F.lit("constraint_violation"))
     )
+    return r.withColumn("_later", later)
+
+
+def admit_bookings(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Admit booking requests in order: outcomes, and the new stay and room rows.
+
+    Reasons, first failing: room_unavailable (the availability test, counting
+    stays accepted earlier as Confirmed), over_capacity (guests above the room
+    type's limit), constraint_violation (NULL field, check-out on or before
+    check-in, unknown guest or staff member).
+    """
+    r = booking_facts(t, requests)
+    clash = room_clashes(t, requests.withColumn("exclude_id", F.lit(None).cast("bigint"))).withColumn("_clash", F.lit(True))
+    r = r.join(clash, "request_seq", "left")
     unavailable = F.coalesce(F.col("_room_blocked"), F.lit(True)) | F.coalesce(F.col("_clash"), F.lit(False))
-    r = cut_lineage(r.withColumn("_static_unavailable", unavailable).withColumn("_later", later))
+    r = cut_lineage(r.withColumn("_static_unavailable", unavailable))
     fixed = r.filter("_static_unavailable").select(
         "request_seq", F.lit(False).alias("accepted"), F.lit("room_unavailable").alias("reason"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions import sql_functions as sql_function_jobs
 from innsight.functions.columns import wall_clock
-from innsight.operators import access, billing, commands, guests, patterns, quality, reports, rooms
+from innsight.operators import access, billing, commands, guests, patterns, quality, replay, reports, rooms
 from innsight.plans import sql as sql_views_plan
 from innsight.session import new_job_dir, released_after
 from innsight.sources.schema import TABLES
@@ -333,6 +333,16 @@ def apply_status_changes(spark: SparkSession, path: str) -> DataFrame:
     return _run_command(spark, path, "apply_status_changes", "set_status", admit)
 
 
+def replay_desk_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the whole command log in order and report what became of each request."""
+    t = _t(spark, path)
+    with released_after():
+        outcomes, added, changed = replay.replay(t, t.desk_request)
+        folder = write_snapshot({"outcomes": outcomes}, new_job_dir(spark, "replay_desk_requests"), base=path, changed=changed,
+                                added={name: as_declared(df, name) for name, df in added.items()})
+    return spark.read.parquet(table_path(folder, "outcomes"))
+
+
 def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
     """Resettle every invoice named by the payment table from the full ledger."""
     t = _t(spark, path)
