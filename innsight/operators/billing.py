@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import sqltext as _s
@@ -208,6 +208,28 @@ def receivables_aging(t: Snapshot, as_of: dt.date = EXPORT_DAY) -> DataFrame:
     )
 
 
+def account_statements(t: Snapshot) -> DataFrame:
+    """Every guest's invoices and payments in order of time, with the balance after each.
+
+    Payments count once per payment_id, as negative amounts; those without an amount or
+    of an unknown invoice are left out. An account's months are summed up first, so that
+    each window holds one month of one account.
+    """
+    invoices = t.invoice.select("customer_id", F.lit("invoice").alias("entry_type"), F.col("invoice_id").alias("entry_id"),
+                                F.col("issue_date").alias("entry_time"), money("total_amount").alias("amount"))
+    paid = t.payment.filter(F.col("amount").isNotNull()).dropDuplicates(["payment_id"]).join(t.invoice.select("invoice_id", "customer_id"), "invoice_id")
+    payments = paid.select("customer_id", F.lit("payment").alias("entry_type"), F.col("payment_id").alias("entry_id"),
+                           F.col("payment_date").alias("entry_time"), money(-F.col("amount")).alias("amount"))
+    entries = invoices.unionByName(payments).withColumn("month", F.trunc("entry_time", "month"))
+    earlier = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = entries.groupBy("customer_id", "month").agg(F.sum("amount").alias("sum")).select(
+        F.col("customer_id").alias("account"), F.col("month").alias("in_month"), F.coalesce(F.sum("sum").over(earlier), zero_money()).alias("opening"))
+    upto = Window.partitionBy("customer_id", "month").orderBy("entry_time", "entry_type", "entry_id").rowsBetween(Window.unboundedPreceding, 0)
+    both = entries.join(opening, F.col("customer_id").eqNullSafe(F.col("account")) & F.col("month").eqNullSafe(F.col("in_month")))
+    return both.select("customer_id", "entry_type", "entry_id", "entry_time", "amount",
+                       money(F.col("opening") + F.sum("amount").over(upto)).alias("balance"))
+
+
 def stay_totals(t: Snapshot, ids: DataFrame) -> DataFrame:
     """Total bill (rooms plus all dining) of each stay id in ``ids``.
 
@@ -276,6 +298,16 @@ def missing_invoices(t: Snapshot, issued: dt.datetime) -> tuple[DataFrame, DataF
 # compare each query above with its text here.
 
 
+ACCOUNT_STATEMENTS_SQL = """
+WITH paid AS (SELECT DISTINCT ON (payment_id) payment_id, invoice_id, payment_date, amount FROM payment WHERE amount IS NOT NULL),
+e AS (SELECT customer_id, 'invoice' AS entry_type, invoice_id AS entry_id, issue_date AS entry_time, total_amount AS amount FROM invoice
+      UNION ALL SELECT i.customer_id, 'payment', p.payment_id, p.payment_date, -p.amount FROM paid p JOIN invoice i USING (invoice_id))
+SELECT customer_id, entry_type, entry_id, entry_time, CAST(amount AS DECIMAL(18,2)) AS amount,
+       CAST(sum(amount) OVER (PARTITION BY customer_id ORDER BY entry_time, entry_type, entry_id
+                              ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS balance
+FROM e
+"""
+
 _STAY_ROOMS = """
     SELECT reservation_id, sum(rate_applied) AS rate_sum
     FROM (SELECT DISTINCT reservation_id, room_id, rate_applied FROM reservation_room)

@@ -2,7 +2,7 @@
 name. Each text is the constant defined beside the query's code."""
 
 from innsight.functions import sql_functions as functions_sql
-from innsight.operators import access, billing, commands, guests, incremental, patterns, quality, reports, rooms
+from innsight.operators import access, billing, commands, guests, incremental, patterns, quality, records, reports, rooms
 from innsight.plans import sql as views
 from innsight.streaming import jobs as streams
 
@@ -14,6 +14,10 @@ ORACLE_SQL: dict[str, str] = {
     "invoice_status_drift": billing.INVOICE_STATUS_DRIFT_SQL,
     "zero_dining_bills": billing.ZERO_DINING_BILLS_SQL,
     "invoice_reconciliation": billing.INVOICE_RECONCILIATION_SQL,
+    "archive_old_stays": records.ARCHIVE_OLD_STAYS_SQL,
+    "delete_retired_records": records.DELETE_RETIRED_RECORDS_SQL,
+    "load_new_records": records.LOAD_NEW_RECORDS_SQL,
+    "account_statements": billing.ACCOUNT_STATEMENTS_SQL,
     "overpaid_invoices": billing.OVERPAID_INVOICES_SQL,
     "receivables_aging": billing.RECEIVABLES_AGING_SQL,
     "reservation_total": billing.RESERVATION_TOTAL_SQL,

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from innsight.functions import sql_functions as sql_function_jobs
 from innsight.functions.columns import wall_clock
-from innsight.operators import access, billing, commands, guests, patterns, quality, replay, reports, rooms
+from innsight.operators import (
+    access, billing, commands, guests, patterns, quality, records, relocation, replay, reports, rooms, stay_dates,
+)
 from innsight.plans import sql as sql_views_plan
-from innsight.session import new_job_dir, released_after
+from innsight.session import cut_lineage, new_job_dir, released_after
 from innsight.sources.schema import TABLES
 from innsight.sources.tables import (
-    Snapshot, as_declared, conform_rows, load_tables, read_table, table_path, write_snapshot,
+    Snapshot, as_declared, conform_rows, load_tables, patched, read_table, table_path, write_snapshot,
 )
 
 EXPORT_DAY = billing.EXPORT_DAY
@@ -188,6 +190,10 @@ def daily_revenue_by_stream(spark: SparkSession, path: str) -> DataFrame:
     return reports.daily_revenue_by_stream(_t(spark, path))
 
 
+def account_statements(spark: SparkSession, path: str) -> DataFrame:
+    return billing.account_statements(_t(spark, path))
+
+
 def receivables_aging(spark: SparkSession, path: str) -> DataFrame:
     return billing.receivables_aging(_t(spark, path), EXPORT_DAY)
 
@@ -353,6 +359,53 @@ def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
+def relocate_double_bookings(spark: SparkSession, path: str) -> DataFrame:
+    """Move upcoming double-booked stays to free rooms of the same type."""
+    with released_after():
+        moves = cut_lineage(relocation.relocations(_t(spark, path), EXPORT_DAY))
+        folder = write_snapshot({"outcomes": moves}, new_job_dir(spark, "relocate_double_bookings"), base=path,
+                                changed={"reservation_room": relocation.moved_rooms(moves)})
+    return spark.read.parquet(table_path(folder, "outcomes"))
+
+
+def load_new_records(spark: SparkSession, path: str) -> DataFrame:
+    """Insert the invoices, payments and reviews delivered since July 2026, refusing unsound rows."""
+    stored, delivered = records.deliveries(_t(spark, path), dt.datetime(2026, 7, 1))
+    with released_after():
+        outcomes, accepted, refused, patches = records.insert_records(stored, delivered)
+        tables = {name: patched(stored[name], patches[name]) if name in patches else stored[name] for name in delivered}
+        tables = {name: df.unionByName(accepted[name], allowMissingColumns=True) for name, df in tables.items()}
+        folder = write_snapshot({**tables, **{f"refused_{name}": df for name, df in refused.items()}, "outcomes": outcomes},
+                                new_job_dir(spark, "load_new_records"), base=path)
+    return spark.read.parquet(table_path(folder, "outcomes"))
+
+
+def delete_retired_records(spark: SparkSession, path: str) -> DataFrame:
+    """Delete staff, rooms, events and invoices that are no longer in use, with their dependants."""
+    with released_after():
+        plan, patches, accounts = records.delete_retired(_t(spark, path))
+        folder = write_snapshot({"outcomes": plan, "account": accounts}, new_job_dir(spark, "delete_retired_records"), base=path, changed=patches)
+    return spark.read.parquet(table_path(folder, "outcomes"))
+
+
+def archive_old_stays(spark: SparkSession, path: str) -> DataFrame:
+    """Move stays that ended over a year ago, with all that belongs to them, into an archive."""
+    with released_after():
+        outcomes, archive, patches = records.archive_stays(_t(spark, path), EXPORT_DAY.replace(year=EXPORT_DAY.year - 1))
+        folder = new_job_dir(spark, "archive_old_stays")
+        write_snapshot(archive, f"{folder}/archive")
+        live = write_snapshot({"outcomes": outcomes}, f"{folder}/tables", base=path, changed=patches)
+    return spark.read.parquet(table_path(live, "outcomes"))
+
+
+def move_stay_dates(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
+    """Apply date changes (see :func:`innsight.operators.stay_dates.change_stay_dates`) as a new snapshot version."""
+    with released_after():
+        outcomes, patch = stay_dates.change_stay_dates(_t(spark, path), changes, EXPORT_DAY)
+        folder = write_snapshot({"outcomes": outcomes}, new_job_dir(spark, "change_stay_dates"), base=path, changed={"reservation": patch})
+    return spark.read.parquet(table_path(folder, "outcomes"))
+
+
 def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     """Delete guests without an email with their dependants, unless blocked."""
     t = _t(spark, path)

@@ -162,6 +162,14 @@ LINKS: tuple[tuple[str, str, str, str], ...] = (
     ("guest_feedback", "reservation_id", "reservation", "reservation_id"),
 )
 
+# Links whose child rows are deleted with their parent. The other links of LINKS refuse
+# the deletion of a parent that still has children.
+CASCADES: tuple[tuple[str, str, str], ...] = (
+    ("room", "room_type_id", "room_type"), ("reservation", "customer_id", "guest"), ("hall_event", "customer_id", "guest"),
+    ("staff_event", "staff_id", "staff"), ("staff_event", "event_id", "hall_event"), ("order_item", "order_id", "dining_order"),
+    ("invoice", "customer_id", "guest"), ("payment", "invoice_id", "invoice"), ("guest_feedback", "customer_id", "guest"),
+)
+
 # Declared text widths in characters: (table, column path, limit).
 TEXT_LIMITS: tuple[tuple[str, str, int], ...] = (
     ("guest", "full_name", 150), ("guest", "email", 150), ("guest", "phone", 20),

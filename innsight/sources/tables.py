@@ -20,7 +20,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from innsight.functions.columns import canonical, nights, wall_clock
 from innsight.session import cut_lineage, list_dir, path_exists, read_marker, release, write_marker
@@ -28,7 +28,7 @@ from innsight.sources.schema import DEFAULTS, ENUMS, SCHEMAS, TABLES
 
 COMPLETE_MARKER = "_VERSION_COMPLETE"
 
-#: Columns that conformed tables have beside the declared ones, derived from them.
+#: Whole-number columns that conformed tables have beside the declared ones, derived from them.
 DERIVED: dict[str, dict[str, Callable[[], Column]]] = {"reservation": {"num_nights": nights}}
 
 
@@ -182,14 +182,17 @@ def patched(rows: DataFrame, patch: DataFrame) -> DataFrame:
     """``rows`` with new values in the rows that ``patch`` names.
 
     ``patch`` has the columns of a key, each key once, and a struct ``new`` of the
-    columns to change. Rows with a null in their key are never changed.
+    columns to change. Rows are deleted where ``new`` is null or missing. Rows with a
+    null in their key are never changed.
     """
     keys = [c for c in patch.columns if c != "new"]
+    if "new" not in patch.columns:
+        return rows.join(patch, keys, "left_anti").select(*rows.columns)
     changed = patch.schema["new"].dataType.fieldNames()
-    named = patch.select(*[F.col(k).alias(f"patch_{k}") for k in keys], F.col("new").alias("patch_new"))
+    named = patch.select(*[F.col(k).alias(f"patch_{k}") for k in keys], F.lit(True).alias("patch_hit"), F.col("new").alias("patch_new"))
     both = rows.join(named, reduce(Column.__and__, [F.col(k) == F.col(f"patch_{k}") for k in keys]), "left")
-    return both.select(*[
-        F.when(F.col("patch_new").isNotNull(), F.col("patch_new")[f.name]).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
+    return both.filter("patch_hit is null or patch_new is not null").select(*[
+        F.when(F.col("patch_hit"), F.col("patch_new")[f.name]).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
         if f.name in changed else F.col(f.name) for f in rows.schema])
 
 
@@ -206,7 +209,8 @@ def _rewrite(spark: SparkSession, name: str, locations: list[str], patch: DataFr
     # File names only: a few bytes for each file that changes.
     touched = {unquote(row.file) for row in hit.select("file").distinct().collect()}
     if touched:
-        patched(_scan(spark, sorted(touched), name, False), patch).write.parquet(folder)
+        after = patched(_scan(spark, sorted(touched), name, False), patch)
+        after.withColumns({c: value() for c, value in DERIVED.get(name, {}).items()}).write.parquet(folder)
     release(patch)
     return [*sorted(files - touched), folder] if touched else locations
 
@@ -233,6 +237,8 @@ def write_snapshot(tables: Mapping[str, DataFrame], root: str, version: str | No
         folders = {name: [table_path(base, name)] for name in TABLES} | folders
     for name, patch in changed.items():
         folders[name] = _rewrite(spark, name, folders[name], patch, table_path(folder, f"{name}_changed"))
+        if name in DERIVED:
+            derived[name] = StructType([StructField(c, IntegerType()) for c in DERIVED[name]])
     for name, df in {**tables, **added}.items():
         df.write.mode("overwrite").parquet(table_path(folder, name))
         kept = folders.get(name, []) if name in added else []

@@ -72,7 +72,7 @@ def test_a_command_rewrites_only_the_files_it_changes(spark, data_dir, monkeypat
     run.check_out(spark, base)
     for name in ("reservation", "room", "dining_order"):
         whole = commands.check_out(t, t.desk_request.filter("command = 'check_out'"))[0][name]
-        written = load_tables(spark, folders[0])[name]
+        written = load_tables(spark, folders[0])[name].select(*whole.columns)
         assert written.exceptAll(whole).isEmpty() and whole.exceptAll(written).isEmpty()
 
 
