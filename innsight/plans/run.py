@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.functions import sql_functions as sql_function_jobs
-from innsight.functions.columns import wall_clock
+from innsight.functions.columns import is_status, wall_clock
 from innsight.operators import (
-    access, billing, commands, guests, patterns, quality, records, relocation, replay, reports, rooms, stay_dates,
+    access, billing, commands, guests, patterns, quality, records, relocation, replay, reports, rooms, stay_dates, writes,
 )
 from innsight.plans import sql as sql_views_plan
 from innsight.session import cut_lineage, new_job_dir, released_after
@@ -406,6 +406,22 @@ def move_stay_dates(spark: SparkSession, path: str, changes: DataFrame) -> DataF
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
+def release_stale_stays(spark: SparkSession, path: str) -> DataFrame:
+    """Cancel the stays that are still Confirmed after their check-out day, so that they block no room.
+    Stays whose change would break a rule keep their status and are reported with the rules."""
+    t = _t(spark, path)
+    stale = is_status("status", "Confirmed") & (F.col("check_out_date") <= EXPORT_DAY)
+    with released_after():
+        taken, refused = writes.checked_update(t, "reservation", stale, {"status": F.lit("Cancelled")})
+        taken = cut_lineage(taken)
+        none = F.lit(None).cast("array<string>").alias("rules")
+        outcomes = taken.select("reservation_id", F.lit(True).alias("accepted"), none).unionByName(
+            refused.select("reservation_id", F.lit(False).alias("accepted"), "rules"))
+        folder = write_snapshot({"outcomes": outcomes}, new_job_dir(spark, "release_stale_stays"), base=path,
+                                changed={"reservation": writes.update_patch(taken, "reservation", ["status"])})
+    return spark.read.parquet(table_path(folder, "outcomes"))
+
+
 def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     """Delete guests without an email with their dependants, unless blocked."""
     t = _t(spark, path)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-
+import os
 
 from pyspark.sql import functions as F
 
-from innsight.operators.writes import append_rows, update_rows
-from innsight.sources.tables import conform_rows
+from innsight.operators import quality
+from innsight.operators.writes import affected_rules, append_rows, update_rows
+from innsight.sources.tables import conform_rows, load_tables
 from tests.conftest import snapshot
 
 
@@ -54,3 +55,26 @@ def test_update_rows_reverts_rule_breaking_changes(spark):
     t3, rejected = update_rows(t, "reservation", F.col("reservation_id") == 1, {"num_guests": F.lit(2)})
     assert rejected.count() == 0 and t3.reservation.collect()[0].num_guests == 2
 
+
+def test_only_affected_rules_run_and_rivals_are_found(spark):
+    t = _base(spark)
+    assert affected_rules("reservation", ["num_guests"]) == [quality.check_not_null]
+    guests = [(2, "Made Up", "Á@example.com", "2", "B"), (3, "Made Up", "new@example.com", "2", "C")]
+    rows = spark.createDataFrame(guests, "customer_id long, full_name string, email string, phone string, id_number string")
+    t2, rejected = append_rows(t, "guest", rows)
+    assert {r.row_key: r.rules for r in rejected.collect()} == {"2": ["unique:email"]}
+    assert {r.customer_id for r in t2.guest.collect()} == {1, 3}
+    _, refused = update_rows(t2, "guest", F.col("customer_id") == 3, {"email": F.lit("A@example.com")})
+    assert refused.first().rules == ["unique:email"]
+
+
+def test_a_checked_update_agrees_with_all_rules_over_all_rows(spark, data_dir):
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    where, values = F.col("reservation_id") % 2 == 0, {"check_out_date": F.date_add("check_in_date", F.col("num_guests") - 2)}
+    changed, refused = update_rows(t, "reservation", where, values)
+    whole = t.replace(reservation=t.reservation.withColumn(
+        "check_out_date", F.when(where, values["check_out_date"]).otherwise(F.col("check_out_date"))))
+    new = quality.all_violations(whole).exceptAll(quality.all_violations(t)).filter("table_name = 'reservation'")
+    got = {(r.row_key, tuple(r.rules)) for r in refused.collect()}
+    assert got and got == {(r.row_key, (r.rule,)) for r in new.collect()}
+    assert quality.check_row_rules(changed).exceptAll(quality.check_row_rules(t)).isEmpty()
