@@ -141,7 +141,7 @@ def admit_check_outs(t: Snapshot, requests: DataFrame) -> tuple[DataFrame, dict[
         F.lit(None).cast("bigint").alias("event_id"), F.col("submitted_at").alias("issue_date"),
         F.col("total").cast("decimal(10,2)").alias("total_amount"),
         F.lit(Decimal("0.00")).cast("decimal(10,2)").alias("amount_paid"), F.lit("Unpaid").alias("status"))
-    gone = done.select("reservation_id").distinct()
+    gone = r.filter("accepted").select("reservation_id").distinct()
     freed = t.reservation_room.join(gone, "reservation_id").select("room_id").distinct()
     billed = t.dining_order.filter(is_status("order_status", "Open")).join(gone, "reservation_id").select("order_id").distinct()
     changed = {

@@ -204,10 +204,13 @@ def _rewrite(spark: SparkSession, name: str, locations: list[str], patch: DataFr
     rows = _scan(spark, locations, name, False)
     files = set(map(unquote, rows.inputFiles()))
     patch = cut_lineage(patch)
-    keys = [c for c in patch.columns if c != "new"]
-    hit = rows.select(*keys, F.input_file_name().alias("file")).join(patch.select(*keys), keys, "left_semi")
-    # File names only: a few bytes for each file that changes.
-    touched = {unquote(row.file) for row in hit.select("file").distinct().collect()}
+    if len(files) == 1:
+        touched = set() if patch.isEmpty() else files
+    else:
+        keys = [c for c in patch.columns if c != "new"]
+        hit = rows.select(*keys, F.input_file_name().alias("file")).join(patch.select(*keys), keys, "left_semi")
+        # File names only: a few bytes for each file that changes.
+        touched = {unquote(row.file) for row in hit.select("file").distinct().collect()}
     if touched:
         after = patched(_scan(spark, sorted(touched), name, False), patch)
         after.withColumns({c: value() for c, value in DERIVED.get(name, {}).items()}).write.parquet(folder)
