@@ -154,10 +154,17 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, how often."""
+    """The documents that the mix takes, with ``copies``, how often.
+
+    If the documents have a column of that name already, it stays and the new one is
+    mix_copies, with mix_ put before it again for as long as that is taken too.
+    """
+    name = "copies"
+    while name in docs.columns:
+        name = f"mix_{name}"
     _, sources = _plan(docs, weights, share)
     sources = sources.select(F.col("source").alias("s"), "tilt", "mean", "shift")
     rows = docs.select(F.struct("*").alias("row")).join(sources, F.col("row.source").eqNullSafe(F.col("s")))
     copies = _copies(F.xxhash64("row.doc_id", "row.text"), word_count(F.col("row.text")))
     return rows.withColumn("n", copies).filter("n > 0").select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c != "copies"], F.col("n").alias("copies"))
+        *[F.col("row")[c].alias(c) for c in docs.columns], F.col("n").alias(name))

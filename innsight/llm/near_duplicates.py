@@ -251,8 +251,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     groups = cut_lineage(_grouped(docs, words, percent).filter("doc_id is not null"))
     keys = ["doc_id", "text_hash"]
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    hashed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
     repeated = groups.filter("kept").groupBy(*keys).count().filter("count > 1").select(*keys)
     gone = groups.filter("not kept").select(*keys).unionByName(repeated)
     once = hashed.join(repeated, keys, "left_semi").dropDuplicates(keys)
-    return hashed.join(gone, keys, "left_anti").unionByName(once).select(*docs.columns)
+    kept = hashed.join(gone, keys, "left_anti").unionByName(once.select(*hashed.columns))
+    return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -20,38 +20,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.session import cut_lineage
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<button\b[^>]*>.*?</button\s*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][a-z0-9:-]*)([^>]*)>|<[!?/][^>]*>|<[a-z!?/][^>]*\Z", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "tr", "table", "tbody", "center", "header", "nav", "footer", "aside", "form", "dialog", "menu", "head"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "figure", "figcaption", "hr", "th", "thead", "tfoot", "caption", "address", "fieldset", "details", "summary"}
+#: Tags that end where the next block begins, closed or not.
+SHORT = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Tags that end where the next one of the same group begins, up to the list around them.
+ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 #: Tags that never hold article text.
-EXTRA_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "head", "button"}
+EXTRA_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 #: Words in a class, id or role that mark everything but the article.
 EXTRA_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "promoted", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "skip", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Of these, words that also name parts of an article. They count only beside words that say how a page is built.
+UNSURE_WORDS = {"comment", "menu", "notice", "related", "search", "share"}
+BUILD_WORDS = {
+    "area", "articles", "bar", "block", "box", "button", "buttons", "container", "content", "field", "form", "icons", "inner", "input", "item", "items",
+    "links", "list", "main", "module", "panel", "posts", "region", "row", "section", "site", "stories", "top", "wrap", "wrapper"}
 
 #: Tags, and words in a class or id, of containers that hold a whole article with its headline.
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
 
+def _is_extra(names: str) -> bool:
+    """Whether one of the classes, ids or roles marks something other than the article."""
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        marks = words & EXTRA_WORDS
+        if marks - UNSURE_WORDS or (marks and words <= UNSURE_WORDS | BUILD_WORDS):
+            return True
+    return False
+
+
 def _blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """(container path, text, whether it is a headline) of each block of text outside extras, in page order."""
-    found, text, stack, at, extra, headline = [], [], [], 0, 0, False
+    found, text, at, extra, headline = [], [], 0, 0, False
+    stack = []  # open blocks: tag, name in the path (empty for all but containers), whether it is an extra, whether it holds an article
 
     def close() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            found.append((tuple(x[1] for x in stack), words, headline))
+            found.append((tuple(x[1] for x in stack if x[1]), words, headline))
         text.clear()
 
+    def leave(depth: int) -> int:
+        """How many extras end when the blocks from this depth on do."""
+        ended = sum(x[2] for x in stack[depth:])
+        del stack[depth:]
+        return ended
+
     for token in _TOKEN.finditer(page):
         if not extra:
             text.append(page[at: token.start()])
@@ -62,20 +91,28 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
         if tag not in BLOCKS:
             continue
         close()
-        headline = tag == "h1" and not (token[2] or token[5])
-        if tag not in CONTAINERS:
-            continue
-        if token[2] or token[5]:
+        ends = bool(token[2] or token[5])
+        headline = tag == "h1" and not ends
+        if ends:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             if depth is not None:
-                extra -= sum(x[2] for x in stack[depth:])
-                del stack[depth:]
+                extra -= leave(depth)
+            continue
+        if stack and stack[-1][0] in SHORT:
+            extra -= leave(len(stack) - 1)
+        if tag in ITEMS:
+            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] in ITEMS[tag] or stack[k][0] in ("ul", "ol", "dl") or stack[k][1]), None)
+            if depth is not None and stack[depth][0] in ITEMS[tag]:
+                extra -= leave(depth)
+        if tag == "hr":
             continue
         names = " ".join(a or b or c for a, b, c in _NAMED.findall(token[4] or token[7] or "")).lower()
         words = set(re.split(r"[^a-z]+", names)) - {""}
-        inside = any(x[0] in ("article", "main") for x in stack)
-        skip = tag in EXTRA_TAGS or (tag == "header" and not inside) or (tag not in ("html", "body", "article", "main") and bool(words & EXTRA_WORDS))
-        stack.append((tag, ".".join([tag, *sorted(words)]), skip))
+        whole = tag in ("article", "main") or (tag in CONTAINERS - {"html", "body", "header"} and bool(words & CONTENT_WORDS))
+        inside = bool(stack) and stack[-1][3]
+        skip = tag in EXTRA_TAGS or (tag == "header" and not inside) or (
+            tag not in ("html", "body", "article", "main") and _is_extra(names))
+        stack.append((tag, ".".join([tag, *sorted(words)]) if tag in CONTAINERS else "", skip, inside or whole))
         extra += skip
     if not extra:
         text.append(page[at:])
@@ -134,7 +171,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
     votes = rows.select("host", "html").mapInArrow(_votes, "host string, path string").filter("path != ''")
     ranked = votes.groupBy("host", "path").count()
-    winners = ranked.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
+    # Once written, their size is known: they are broadcast if small, and large hosts are split if not.
+    winners = cut_lineage(ranked.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path")))
     kinds = {c: t for c, t in rows.dtypes}
     return rows.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
         _texts, f"page_id {kinds['page_id']}, url {kinds['url']}, text string").withColumn("n_chars", F.length("text").cast("long"))

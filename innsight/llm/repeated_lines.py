@@ -26,8 +26,9 @@ def _row_key() -> Column:
 
 def _fingerprints(docs: DataFrame, least_words: int, sure_words: int) -> DataFrame:
     lines = docs.select("doc_id", _row_key().alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    bare = F.btrim("content", F.lit(" \t\r\f\x0B"))
     lines = lines.select("doc_id", "row_key", "line", F.xxhash64("content").alias("hash"),
-                         F.size(F.split(F.trim("content"), r"[ \t\r\f\x0B]+")).alias("words"), (F.trim("content") != "").alias("full"))
+                         F.size(F.split(bare, r"[ \t\r\f\x0B]+")).alias("words"), (bare != "").alias("full"))
     lines = lines.filter("full").drop("full")
     doc = Window.partitionBy("row_key", "doc_id")
     # Rows that repeat both doc_id and text count once.
@@ -86,12 +87,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, sure_words:
     return runs.groupBy("doc_id", "row_key", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
-def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
-    """``docs`` with later repeats of passages cut out of ``text``, and removed_lines, their number.
-
-    All other columns stay as they are. A document that consists of repeats keeps
-    its row with an empty text; null texts stay null.
-    """
+def _cut(docs: DataFrame, least_words: int, sure_words: int) -> DataFrame:
+    """Each row of ``docs`` as a struct, its text without later repeats, and the number of removed lines."""
     runs = repeated_lines(docs, least_words, sure_words).groupBy("row_key").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
     rows = docs.select(F.struct("*").alias("row"), _row_key().alias("row_key"))
@@ -102,7 +99,31 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, sure
         F.col("lines"), F.when(i == 0, 1).otherwise(F.col("stops")[i - 1]["last"] + 2).cast("int"),
         F.greatest(F.lit(0), s["first"] - F.when(i == 0, 0).otherwise(F.col("stops")[i - 1]["last"] + 1)).cast("int"))))
     removed = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"] + 1)
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     return marked.select(
-        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns],
-        F.coalesce(removed, F.lit(0).cast("long")).alias("removed_lines"))
+        "row", F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("left"),
+        F.coalesce(removed, F.lit(0).cast("long")).alias("removed"))
+
+
+def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
+    """``docs`` with later repeats of passages cut out of ``text``, and removed_lines, their number.
+
+    All other columns stay as they are, but for one named removed_lines, which is
+    replaced. A document that consists of repeats keeps its row with an empty text;
+    null texts stay null.
+    """
+    columns = [F.col("left").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    return _cut(docs, least_words, sure_words).select(*columns, F.col("removed").alias("removed_lines"))
+
+
+def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
+    """``docs`` with later repeats of passages cut out of ``text`` and n_chars counted again.
+
+    Documents of which no word is left go; those without repeats stay as they are.
+    Every other column keeps its values, whatever its name.
+    """
+    new = {"text": F.col("left")}
+    if "n_chars" in docs.columns:
+        counted = F.length("left").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("removed") == 0, F.col("row")["n_chars"]).otherwise(counted)
+    rest = _cut(docs, least_words, sure_words).filter((F.col("removed") == 0) | F.col("left").rlike(r"[^ \t-\r]"))
+    return rest.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
