@@ -8,13 +8,12 @@ reads them back as the next one's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from innsight.llm.decontamination import remove_contaminated
 from innsight.llm.mixing import mixed_documents
 from innsight.llm.near_duplicates import drop_near_duplicates
 from innsight.llm.quality_rules import keep_sound
-from innsight.llm.repeated_lines import without_repeated_lines
+from innsight.llm.repeated_lines import drop_repeated_lines
 from innsight.session import cut_lineage, release
 
 
@@ -25,8 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Later repeats of passages are cut out; documents of which nothing is left go."""
-    cut = without_repeated_lines(docs).filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return drop_repeated_lines(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
