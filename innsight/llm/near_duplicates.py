@@ -32,7 +32,7 @@ from innsight.operators.graph import connected_components
 from innsight.session import cut_lineage, release
 
 BASE, RATE, TOP = 1.001, 20.0, 65534
-REGISTERS = 1024
+REGISTERS = 2048
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -164,8 +164,11 @@ def _components(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
         chosen = active.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("weight", "node", "size", "component")).alias("top"))
         chosen = cut_lineage(chosen.select("band", F.col("top.node").alias("leader"), F.col("top.size").alias("leader_size"),
                                            F.col("top.component").alias("leader_component")))
-        pairs = active.join(chosen, "band").filter(
-            (F.col("component") != F.col("leader_component"))
+        heads = chosen.select("band", F.col("leader").alias("node"), F.lit(True).alias("leads"))
+        marked = cut_lineage(active.join(heads, ["band", "node"], "left"))
+        # Two leaders of a group meet once, not both ways.
+        pairs = marked.join(chosen, "band").filter(
+            (F.col("component") != F.col("leader_component")) & (F.col("leads").isNull() | (F.col("node") < F.col("leader")))
             & (100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size")))
         other = sets.select(*[F.col(c).alias(a) for c, a in (("node", "leader"), ("shingles", "leader_shingles"), ("registers", "leader_registers"))])
         links.append(cut_lineage(
@@ -177,9 +180,8 @@ def _components(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
                 edges = edges.unionByName(more)
             release(labels)
             labels = cut_lineage(connected_components(edges.select(F.col("leader").alias("src"), F.col("node").alias("dst"))))
-        met = chosen.select("band", F.col("leader").alias("node"))
-        left = _unsettled(active.join(met, ["band", "node"], "left_anti"), labels)
-        release(active, chosen)
+        left = _unsettled(marked.filter("leads is null").drop("leads"), labels)
+        release(active, chosen, marked)
         active, leaders = left, leaders * 4
         if first:
             # Shared passages fill the first bands; longer ones tell near copies apart.
@@ -195,8 +197,13 @@ def _components(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """(band, node, size, weight, component) of the nodes that share a band; weight grows with the nodes they meet."""
-    groups = keys.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    """(band, node, size, weight, component) of the nodes that share a band; weight grows with the nodes they meet.
+
+    Of bands with the same members, one is kept.
+    """
+    same = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"same_{k}") for k in range(2)]
+    groups = keys.groupBy("band").agg(F.count("*").alias("members"), *same).filter("members > 1")
+    groups = groups.groupBy("members", "same_0", "same_1").agg(F.min("band").alias("band")).select("band", "members")
     members = cut_lineage(keys.join(groups, "band"))
     shared = members.groupBy("node").agg(F.sum("members").alias("weight"))
     found = cut_lineage(members.drop("members").join(shared, "node").withColumn("component", F.col("node")))
