@@ -2,10 +2,10 @@
 
 The field is a linear chain over white-space separated tokens with the states
 outside, begin and inside. Its features are a token's shape, its neighbours and
-how much of the file looks like code. It learns from spans that the patterns find in
-a bounded sample of texts, and then also tags secrets that no pattern describes.
-Viterbi decoding runs on the stretches around tokens with a digit, a mark inside or
-an unusual length; plain prose is outside by definition.
+how much of the text looks like code. It learns from spans that the patterns find in
+a bounded sample of texts and from made-up secrets of letters only under names that the
+patterns lack, so that it also tags secrets that no pattern describes. Viterbi decoding
+runs over every token of every text, for many texts side by side.
 """
 
 from __future__ import annotations
@@ -27,14 +27,21 @@ _ASSIGN = re.compile(r"(?ai:(password|passwd|secret|token|api_?key))[\"']?\x20*[
 _ACCESS, _HEX = re.compile(r"AKIA[A-Z0-9]+"), re.compile(r"[0-9a-f]{24,}")
 _ANY = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_NAMES = re.compile(r"(?ai:pass|pwd|secret|token|key|auth|bearer|credential)")
-#: Bytes that make a token worth decoding: digits and the marks of codes and assignments.
-_ODD = np.zeros(256, bool)
-_ODD[[*range(48, 58), *b"=+/_@\\"]] = True
-_GAP = np.zeros(256, bool)
-_GAP[[32, *range(9, 14)]] = True
-LONG, NEAR = 24, 2
+_NAMES = re.compile(r"(?ai:(?<![a-z])pass(?:word|wd|phrase|code|key)?(?![a-z])|pwd|secret|token|api_?key|[a-z][_-]key|auth(?!or|entic)|bearer|credential)")
+#: Made-up secrets to learn from: each of these names before each value.
+TAUGHT_NAMES = ("pwd:", "pwd =", "PWD=", "passphrase:", "passphrase =", "passcode:", "credentials:", "auth:", "Authorization: Bearer", "ssh-key =")
+TAUGHT_VALUES = ("BlueLampRiver", "greenteapotladder", "\"windowcandle\"", "qwertzuiopasdfghjklyxcvbn", "quietmoon,", "copperfinch", "silentmaple")
+#: Sentences with such names, or with colons, that hold no secret.
+HARMLESS = ("She forgot the passphrase and the password again.", "The bearer of this letter may pass.", "Author: somebody unknown, written yesterday.",
+            "Please note: everything closes tomorrow afternoon.", "Their credentials were excellent, and the secret remained one.",
+            "Ingredients: strawberries, buttermilk and cinnamon.")
+#: Each made-up text counts as so many of the corpus, which may hold secrets that nobody marked.
+TAUGHT_WEIGHT = 5.0
+#: Windows without a secret that are learned from; each stands for its share of all.
+PLAIN_WINDOWS = 2000
 SHAPES, FEATURES = 64, 64 * 3 + 4
+#: Texts are decoded together up to about so many tokens; a longer one is decoded alone.
+TOKENS_AT_ONCE = 500_000
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -49,75 +56,68 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _shape(token: str) -> int:
-    """Length class, and whether there are digits, capitals after the first letter, marks and a credential's name."""
+    """Length class, and whether there are digits, letters, a credential's name and a mark of assignment."""
     core = token.strip("\"'.,;:!?()[]{}<>#*$%&|")
     size = 0 if len(core) < 8 else 1 if len(core) < 16 else 2 if len(core) < 32 else 3
-    digits, letters = any(c.isdigit() for c in core), any(c.isalpha() for c in core)
-    named = bool(_NAMES.search(core)) and len(core) < 20
+    plain = core.isalpha()
+    digits, letters = not plain and any(map(str.isdigit, core)), plain or any(map(str.isalpha, core))
+    named = len(core) < 20 and bool(_NAMES.search(core))
     return size | digits << 2 | letters << 3 | named << 4 | (("=" in token) or token.endswith(":")) << 5
 
 
-def _stretches(text: bytes) -> list[tuple[int, int]]:
-    """Byte ranges of whole tokens within two tokens of one that needs decoding."""
-    data = np.frombuffer(text, np.uint8)
-    full = np.concatenate(([False], ~_GAP[data], [False]))
-    edge = np.flatnonzero(full[1:] != full[:-1])
-    starts, ends = edge[::2], edge[1::2]
-    if not len(starts):
-        return []
-    odd = np.concatenate(([0], np.cumsum(_ODD[data])))
-    need = np.flatnonzero((odd[ends] > odd[starts]) | (ends - starts >= LONG))
-    if not len(need):
-        return []
-    cut = np.flatnonzero(np.diff(need) > 2 * NEAR + 1)
-    first = np.maximum(need[np.concatenate(([0], cut + 1))] - NEAR, 0)
-    last = np.minimum(need[np.concatenate((cut, [len(need) - 1]))] + NEAR, len(starts) - 1)
-    return list(zip(starts[first].tolist(), ends[last].tolist()))
+class _Shapes(dict):
+    """Shapes of the tokens met so far, by their bytes."""
 
+    def __missing__(self, token: bytes) -> int:
+        if len(self) >= 500_000:
+            self.clear()
+        shape = _shape(token.decode("utf-8", "surrogatepass"))
+        if len(token) < 64:
+            self[token] = shape
+        return shape
 
-def _features(shapes: np.ndarray, dense: int) -> np.ndarray:
-    """Feature numbers of each token: its own shape, the previous, the next, and the file's share of code."""
-    before, after = np.concatenate(([0], shapes[:-1])), np.concatenate((shapes[1:], [0]))
-    return np.stack((shapes, SHAPES + before, 2 * SHAPES + after, np.full(len(shapes), 3 * SHAPES + dense)), axis=1)
 
+def _features(text: str, shapes: _Shapes) -> np.ndarray:
+    """Feature numbers of every token: its own shape, the previous, the next, and the text's share of code."""
+    tokens = text.encode("utf-8", "surrogatepass").split()  # bytes split at ASCII white space, as _WORD does
+    own = np.fromiter(map(shapes.__getitem__, tokens), np.int64, len(tokens))
+    share = np.count_nonzero(own & 0b100100) / max(1, len(own))
+    dense = (share > 0.02) + (share > 0.1) + (share > 0.5)
+    before, after = np.concatenate(([0], own[:-1])), np.concatenate((own[1:], [0]))
+    return np.stack((own, SHAPES + before[: len(own)], 2 * SHAPES + after[: len(own)], np.full(len(own), 3 * SHAPES + dense)), axis=1)
 
-def _chains(text: str) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
-    """Token spans (code points) and features of each stretch."""
-    raw = text.encode("utf-8", "surrogatepass")
-    stretches = _stretches(raw)
-    share = sum(b - a for a, b in stretches) / max(1, len(raw))
-    dense, point, byte = (share > 0.02) + (share > 0.1) + (share > 0.5), 0, 0
-    for a, b in stretches:
-        point += len(raw[byte:a].decode("utf-8", "surrogatepass"))
-        piece, byte = raw[a:b].decode("utf-8", "surrogatepass"), b
-        tokens = [(m.start() + point, m.end() + point, _shape(m[0])) for m in _WORD.finditer(piece)]
-        point += len(piece)
-        yield [t[:2] for t in tokens], _features(np.array([t[2] for t in tokens]), dense)
+
+def _taught() -> list[tuple[str, list[tuple[int, int, str]]]]:
+    """Made-up texts with the spans of their secrets."""
+    secrets = [(f"{start}{name} {value}{end}", [(len(start), len(f"{start}{name} {value}"), "assign")])
+               for name in TAUGHT_NAMES for value in TAUGHT_VALUES for start, end in (("Then set ", " and go on."), ("", ""))]
+    return secrets + [(text, []) for text in HARMLESS for _ in TAUGHT_VALUES]
 
 
 def fit(texts: list[str], steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Emission (feature, state) and transition weights by gradient ascent on the conditional likelihood."""
-    chains = []
-    for text in texts:
-        spans = pattern_spans(text)
-        for tokens, features in _chains(text):
-            labels, last = [], None
-            for a, b in tokens:
-                hit = next((s for s in spans if s[0] < b and a < s[1]), None)
-                labels.append(0 if hit is None else 2 if last is not None and hit[0] < last[1] else 1)
-                last = hit
-            for at in range(0, len(tokens), 16):
-                chains.append((features[at: at + 16], labels[at: at + 16]))
+    marked, plain, shapes = [], [], _Shapes()
+    for text, spans, worth in [*((text, pattern_spans(text), 1.0) for text in texts), *((*pair, TAUGHT_WEIGHT) for pair in _taught())]:
+        features, last, at = _features(text, shapes), None, 0
+        labels = np.zeros(len(features), int)
+        for k, m in enumerate(_WORD.finditer(text) if spans else ()):
+            while at < len(spans) and spans[at][1] <= m.start():
+                at += 1
+            hit = spans[at] if at < len(spans) and spans[at][0] < m.end() else None
+            labels[k] = 0 if hit is None else 2 if last is not None and hit[0] < last[1] else 1
+            last = hit
+        for k in range(0, len(labels), 16):
+            (marked if worth > 1 or labels[k: k + 16].any() else plain).append((features[k: k + 16], labels[k: k + 16], worth))
+    every = -(-len(plain) // PLAIN_WINDOWS) or 1
+    chains = marked + plain[::every]
+    weight = np.array([w for _, _, w in marked] + [float(every)] * (len(chains) - len(marked)))
     emission, transition = np.zeros((FEATURES, 3)), np.zeros((3, 3))
-    if not any(any(y) for _, y in chains):
-        emission[:, 0] = 1  # nothing to learn from: everything is outside
-        return emission, transition
-    longest = max(len(y) for _, y in chains)
+    longest = max(len(y) for _, y, _ in chains)
     x, y, mask = np.zeros((len(chains), longest, 4), int), np.zeros((len(chains), longest), int), np.zeros((len(chains), longest), bool)
-    for k, (f, labels) in enumerate(chains):
+    for k, (f, labels, _) in enumerate(chains):
         x[k, : len(labels)], y[k, : len(labels)], mask[k, : len(labels)] = f, labels, True
     speed = [np.full(emission.shape, 1e-6), np.full(transition.shape, 1e-6)]
-    known, rows = np.eye(3)[y], np.arange(len(chains))
+    known = np.eye(3)[y]
     for _ in range(steps):
         score = np.exp(np.clip(emission[x].sum(axis=2), -30, 30))
         move = np.exp(transition)
@@ -133,56 +133,98 @@ def fit(texts: list[str], steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
             joint = ahead[:, t, :, None] * move * (score[:, t + 1] * behind[:, t + 1])[:, None, :]
             joint /= joint.sum(axis=(1, 2), keepdims=True)
             real = known[:, t, :, None] * known[:, t + 1, None, :]
-            pairs += ((real - joint) * mask[:, t + 1, None, None]).sum(axis=0)
+            pairs += ((real - joint) * (mask[:, t + 1] * weight)[:, None, None]).sum(axis=0)
         state = ahead * behind
         state /= state.sum(axis=2, keepdims=True)
-        gap = (known - state) * mask[:, :, None]
-        slope = np.zeros_like(emission)
-        for k in range(4):
-            np.add.at(slope, x[:, :, k].ravel(), gap.reshape(-1, 3))
+        gap = (known - state) * (mask * weight[:, None])[:, :, None]
+        slope = np.stack([np.bincount(x.ravel(), np.repeat(gap[:, :, k].ravel(), 4), FEATURES) for k in range(3)], axis=1)
         for weights, g, s in ((emission, slope, speed[0]), (transition, pairs, speed[1])):
-            g = g / len(rows) - 1e-4 * weights
+            g = g / weight.sum() - 1e-4 * weights
             s += g * g
             weights += 0.3 * g / np.sqrt(s)
     return emission, transition
 
 
-def decoded(features: np.ndarray, emission: np.ndarray, transition: np.ndarray) -> list[int]:
-    """The likeliest states of one chain (Viterbi)."""
-    score = emission[features].sum(axis=1)
-    best, back = score[0].copy(), []
-    best[2] -= 1e3  # a chain can't start inside
-    for row in score[1:]:
-        reach = best[:, None] + transition
-        reach[0, 2] -= 1e3
-        back.append(reach.argmax(axis=0))
-        best = reach.max(axis=0) + row
-    path = [int(best.argmax())]
-    for step in reversed(back):
-        path.append(int(step[path[-1]]))
-    return path[::-1]
-
-
-def _model_spans(text: str, weights: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, str]]:
-    for tokens, features in _chains(text):
-        start = None
-        states = decoded(features, *weights)
-        for k, state in enumerate([*states, 0]):
-            if start is not None and state != 2:
-                yield tokens[start][0], tokens[k - 1][1], "model"
-                start = None
-            if state == 1:
-                start = k
+def decoded(score: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """The likeliest states (Viterbi) of a chain with outside before and after it, from each token's score by state.
+
+    The chain is cut into pieces that advance together. Each piece is first followed from
+    every state that may precede it; then the pieces are linked in order, which gives the
+    same path as one pass from end to end.
+    """
+    move = transition.copy()
+    move[0, 2] = -np.inf  # inside follows begin or inside only
+    width = int(np.sqrt(len(score))) + 1
+    pieces = len(score) // width + 1
+    steps = np.zeros((pieces * width, 3))
+    steps[: len(score)], steps[len(score):, 1:] = score, -np.inf
+    steps = np.ascontiguousarray(steps.reshape(pieces, width, 3).transpose(1, 2, 0))
+    reach = np.where(np.eye(3, dtype=bool)[:, :, None], 0.0, np.full((3, 3, pieces), -np.inf))
+    for step in steps:
+        reach = (reach[:, :, None] + move[None, :, :, None]).max(axis=1) + step
+    best = np.full((3, pieces + 1), -np.inf)
+    best[0, 0] = 0
+    for k in range(pieces):
+        best[:, k + 1] = (best[:, k, None] + reach[:, :, k]).max(axis=0)
+    now, back = best[:, :-1], np.empty((width, 3, pieces), np.int8)
+    for t, step in enumerate(steps):
+        ways = now[:, None] + move[:, :, None]
+        back[t], now = ways.argmax(axis=0), ways.max(axis=0) + step
+    entry = np.repeat(np.arange(3)[:, None], pieces, axis=1)
+    for came in back[::-1]:
+        entry = np.take_along_axis(came, entry, axis=0)
+    state, last = np.empty(pieces, np.int64), int(best[:, -1].argmax())
+    for k in range(pieces - 1, -1, -1):
+        state[k], last = last, int(entry[last, k])
+    path, each = np.empty((width, pieces), np.int8), np.arange(pieces)
+    for t in range(width - 1, -1, -1):
+        path[t], state = state, back[t, state, each]
+    return path.T.ravel()[: len(score)]
+
+
+def _tagged(texts: list[str], weights: tuple[np.ndarray, np.ndarray], shapes: _Shapes) -> Iterator[list[tuple[int, int, str]]]:
+    """The field's spans in each text."""
+    emission, transition = weights
+    ends, scores, waiting = [], [], 0
+    apart = np.array([[0.0, -np.inf, -np.inf]])  # between two texts the chain is outside
+    for k, text in enumerate(texts):
+        scores += [emission[_features(text, shapes)].sum(axis=1), apart]
+        ends.append(len(scores[-2]))
+        waiting += ends[-1]
+        if waiting < TOKENS_AT_ONCE and k + 1 < len(texts):
+            continue
+        states, at = decoded(np.concatenate(scores), transition), 0
+        for same, n in zip(texts[k + 1 - len(ends): k + 1], ends):
+            yield _spans(same, states[at: at + n])
+            at += n + 1
+        ends, scores, waiting = [], [], 0
+
+
+def _spans(text: str, states: np.ndarray) -> list[tuple[int, int, str]]:
+    if not states.any():
+        return []
+    spans = []
+    for m, state in zip(_WORD.finditer(text), states.tolist()):
+        if state == 1:
+            spans.append((m.start(), m.end(), "model"))
+        elif state == 2:
+            spans[-1] = (spans[-1][0], m.end(), "model")
+    return spans
+
+
+def _model_spans(text: str, weights: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int, str]]:
+    return next(_tagged([text], weights, _Shapes()))
 
 
 def _scan(batches: Iterator[pa.RecordBatch], weights: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     join = lambda spans: ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
+    shapes = _Shapes()
     for batch in batches:
         counts, base, everything = [], [], []
-        for text in batch["text"]:
-            text = text.as_py() or ""
+        texts = [text or "" for text in batch["text"].to_pylist()]
+        for text, tagged in zip(texts, _tagged(texts, weights, shapes)):
             found = pattern_spans(text)
-            more = [s for s in _model_spans(text, weights) if not any(a < s[1] and s[0] < b for a, b, _ in found)]
+            more = [s for s in tagged if not any(a < s[1] and s[0] < b for a, b, _ in found)]
             counts.append([sum(s[2] == kind for s in found) for kind in KINDS[:3]])
             base.append(join(found))
             everything.append(join(sorted([*found, *more], key=lambda s: (s[0], KINDS.index(s[2])))))

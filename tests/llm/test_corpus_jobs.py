@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -180,6 +181,27 @@ def test_random_field_learns_a_shape_without_a_pattern():
     assert any(unseen[a:b].find(keys[0].upper()) >= 0 for a, b, _ in spans)
 
 
+def test_secrets_of_letters_only_under_other_names(spark):
+    texts = {"We wrote it down. pwd: CorrectHorseBattery was it": "CorrectHorseBattery", "passphrase: correcthorsestaple": "correcthorsestaple",
+             "Authorization: Bearer abcdefghijklmnopq": "abcdefghijklmnopq",
+             "Everything here is plain prose, dear author: thank you.": None}  # made-up credentials
+    rows = [(k, text) for k, text in enumerate(texts)]
+    got = {r.doc_id: r for r in secret_scan.secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for (k, text), secret in zip(rows, texts.values()):
+        if secret:
+            assert got[k].base == "" and got[k].spans.startswith("model:") and got[k].spans.endswith(f":{text.index(secret) + len(secret)}")
+    assert got[3].spans == ""
+
+
+def test_decoding_equals_brute_force():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 4, 7):
+        score, move = rng.normal(size=(n, 3)), rng.normal(size=(3, 3))
+        paths = [p for p in itertools.product(range(3), repeat=n) if all(b != 2 or a for a, b in zip((0, *p), p))]
+        value = lambda p: sum(score[range(n), p]) + sum(move[a, b] for a, b in zip((0, *p), (*p, 0)))
+        assert tuple(secret_scan.decoded(score, move)) == max(paths, key=value)
+
+
 def test_text_scores(docs, empty):
     got = {r.doc_id: r for r in context_tree.text_scores(docs).collect()}
     words = {i: [*re.findall(SPACE, (t or "").translate(FOLD)), "\0"] for i, t in _texts().items()}
