@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the payment table and the front-desk log.
 
 Each job reads its table as a file stream and resumes from its checkpoint
-after a stop. Jobs whose logic is a plain streaming aggregate or a per-key
-state machine use Spark's state store; the front-desk commands, whose checks
+after a stop. Jobs whose logic is a plain streaming aggregate use Spark's state
+store; alerts add to the sums that earlier batches logged; the front-desk commands, whose checks
 join against whole tables, run the batch command on each micro-batch against
 the tables as left by earlier batches (:class:`~innsight.streaming.log.BatchLog`).
 Arrival order is the order: no watermark is set and no late row is dropped.
@@ -10,15 +10,10 @@ Arrival order is the order: no watermark is set and no late row is dropped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from innsight.functions.columns import money
+from innsight.functions.columns import money, zero_money
 from innsight.operators import access, commands
 from innsight.operators.billing import live_status
 from innsight.session import cut_lineage
@@ -83,42 +78,44 @@ def stream_daily_payments(payments: DataFrame, root: str) -> DataFrame:
 
 
 ALERT_SCHEMA = "invoice_id bigint, crossing_payment_id bigint, running_total decimal(18,2), total_amount decimal(10,2)"
-ALERT_STATE = "running decimal(18,2), alerted boolean"
-
-
-def _overpayment_step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    running, alerted = (state.get if state.exists else (Decimal("0.00"), False))
-    rows = pd.concat(list(frames)).sort_values("payment_id")
-    out = []
-    for pid, amount, total in zip(rows["payment_id"], rows["amount"], rows["total_amount"]):
-        if amount is not None and not pd.isna(amount):
-            running = running + amount
-        if not alerted and running > total:
-            alerted = True
-            out.append({"invoice_id": key[0], "crossing_payment_id": int(pid), "running_total": running,
-                        "total_amount": total})
-    state.update((running, alerted))
-    if out:
-        yield pd.DataFrame(out)
+PAID_SCHEMA = ALERT_SCHEMA + ", running decimal(18,2), alerted boolean"
 
 
 def stream_overpayment_alerts(t: Snapshot, payments: DataFrame, root: str) -> DataFrame:
     """One alert per invoice the first time its arriving payments take the
-    running sum above the invoice total; the running sum and the alerted flag
-    live in the state store, so an alert is raised once, also across restarts."""
+    running sum above the invoice total.
+
+    Payment ids are deduplicated in the state store. Each batch adds its payments to
+    the running sums that earlier batches logged and logs those it changed, with the
+    alerts it raised, so an alert is raised once, also across restarts.
+    """
     spark = t.spark
     log = BatchLog(spark, f"{root}/log")
+    schema = spark.createDataFrame([], PAID_SCHEMA).schema
     inv = t.invoice.select("invoice_id", "total_amount").dropDuplicates(["invoice_id"])
-    keyed = payments.dropDuplicates(["payment_id"]).select("payment_id", "invoice_id", "amount").join(inv, "invoice_id")
-    alerts = keyed.groupBy("invoice_id").applyInPandasWithState(
-        _overpayment_step, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+    new = payments.select("payment_id", "invoice_id", "amount").dropDuplicates(["payment_id"])
+    upto = Window.partitionBy("invoice_id").orderBy("payment_id").rowsBetween(Window.unboundedPreceding, 0)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if not log.is_committed(batch_id):
-            log.write(batch_id, {"alerts": df})
-
-    _run(alerts.writeStream.outputMode("append").foreachBatch(batch), f"{root}/checkpoint")
-    return log.rows("alerts", spark.createDataFrame([], ALERT_SCHEMA).schema).drop("batch")
+        if log.is_committed(batch_id):
+            return
+        rows = df.withColumn("sum", F.sum(F.coalesce("amount", F.lit(0))).over(upto)).join(inv, "invoice_id")
+        if log.committed():
+            before = log.latest("paid", schema, ["invoice_id"]).select("invoice_id", F.col("running").alias("_before"), F.col("alerted").alias("_alerted"))
+            rows = rows.join(before, "invoice_id", "left")
+        else:
+            rows = rows.withColumns({"_before": F.lit(None).cast("decimal(18,2)"), "_alerted": F.lit(False)})
+        running = money(F.coalesce("_before", zero_money()) + F.col("sum"))
+        first = F.min(F.when((running > F.col("total_amount")) & ~F.coalesce("_alerted", F.lit(False)),
+                             F.struct("payment_id", running.alias("running"), "total_amount")))
+        paid = rows.groupBy("invoice_id").agg(
+            first.alias("_first"), F.max_by(running, "payment_id").alias("running"), F.max(F.coalesce("_alerted", F.lit(False))).alias("_alerted"))
+        log.write(batch_id, {"paid": paid.select(
+            "invoice_id", F.col("_first.payment_id").alias("crossing_payment_id"), F.col("_first.running").alias("running_total"),
+            F.col("_first.total_amount").alias("total_amount"), "running", (F.col("_alerted") | F.col("_first").isNotNull()).alias("alerted"))})
+
+    _run(new.writeStream.foreachBatch(batch), f"{root}/checkpoint")
+    return log.rows("paid", schema).filter("crossing_payment_id IS NOT NULL").drop("batch", "running", "alerted")
 
 
 # ---------------------------------------------------------------- front desk

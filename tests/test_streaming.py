@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators import commands
 from innsight.sources.schema import SCHEMAS
-from innsight.sources.tables import load_tables
+from innsight.sources.tables import Snapshot, load_tables
 from innsight.streaming import jobs
 
 
@@ -110,3 +110,17 @@ def test_overpayment_alerts_fire_once(spark, split_dir):
         assert r.running_total > r.total_amount
     again = jobs.stream_overpayment_alerts(t, jobs.payment_stream(spark, out, max_files=1), root)
     assert again.count() == len(rows)
+
+
+def test_overpayment_sums_carry_over_batches(spark):
+    folder = tempfile.mkdtemp(prefix="innsight-pays-")
+    for rows in ([(1, 1, "60"), (2, 2, "10"), (2, 2, "10")], [(3, 1, "60"), (4, 2, None)], [(5, 1, "-90"), (6, 1, "500"), (7, 2, "95"), (8, 3, "1")]):
+        spark.createDataFrame(rows, "payment_id long, invoice_id long, amount string").selectExpr(
+            "payment_id", "invoice_id", "timestamp'2026-01-01' AS payment_date", "CAST(amount AS decimal(10,2)) AS amount", "'Cash' AS method",
+        ).coalesce(1).write.mode("append").parquet(f"{folder}/payment.parquet")
+        time.sleep(1.1)
+    invoices = spark.sql("SELECT id AS invoice_id, CAST(100 AS decimal(10,2)) AS total_amount FROM range(1, 3)")
+    root = tempfile.mkdtemp()
+    for _ in range(2):  # the second run resumes and repeats nothing
+        got = jobs.stream_overpayment_alerts(Snapshot({"invoice": invoices}, names=()), jobs.payment_stream(spark, folder, max_files=1), root)
+        assert _bag(got, ["invoice_id", "crossing_payment_id", "running_total"]) == [(1, 3, 120), (2, 7, 105)]
