@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from innsight.functions.columns import round_ratio
 from innsight.operators import billing, reports, rooms
+from innsight.sources.schema import SCHEMAS
+from innsight.sources.tables import Snapshot
 from tests.conftest import snapshot
 
 d = dt.date
@@ -199,3 +201,17 @@ def test_hours_ignore_the_session_time_zone(spark):
         assert billing.event_bill(t).collect()[0].booked_hours == 12
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stay_totals_meet_in_one_aggregation(spark):
+    day = lambda d: dt.date(2026, 1, d)
+    t = Snapshot({
+        "reservation": spark.createDataFrame([(1, day(1), day(3)), (2, day(1), day(2)), (3, day(1), None)], "reservation_id long, check_in_date date, check_out_date date"),
+        "reservation_room": spark.createDataFrame([(1, 7, 10), (1, 7, 10), (1, 8, 10), (1, 9, None), (3, 7, 10)], "reservation_id long, room_id long, rate int").selectExpr(
+            "reservation_id", "room_id", "CAST(rate AS decimal(10,2)) AS rate_applied"),
+        "dining_order": spark.createDataFrame([], SCHEMAS["dining_order"]),
+    })
+    ids = spark.createDataFrame([(1,), (1,), (2,), (3,), (4,), (None,)], "reservation_id long")
+    totals = billing.stay_totals(t, ids)
+    assert {tuple(r) for r in totals.collect()} == {(1, 40), (2, 0), (3, 0), (4, None)} and totals.count() == 4
+    assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
