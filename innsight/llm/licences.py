@@ -6,12 +6,13 @@ notices below and from short ones that name a licence after a granting phrase, a
 unknown class from a bounded sample of the corpus. A prediction counts when its
 probability exceeds what ordinary paragraphs reach and when a template confirms it:
 most word pairs of one of the family's notices, or a granting phrase and the family's
-name. Both hold words that identify the family, so only paragraphs with such words are
-classified.
+name. Paragraphs that neither can confirm are not classified.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -82,6 +83,19 @@ def _says(phrases: list[str]) -> str:
     return r"(?i)\b(?:" + "|".join(x.replace(" ?", "[^a-z0-9]*").replace(" ", "[^a-z0-9]+") for x in phrases) + r")\b"
 
 
+def _may_overlap(notices: list[list[str]]) -> str:
+    """A pattern that every lower-case text with enough word pairs of a notice matches.
+
+    Such a text lacks so few of the pairs that it holds one of any larger choice of them;
+    the longest are chosen, as they are rare elsewhere.
+    """
+    chosen = set()
+    for pairs in notices:
+        distinct = sorted(set(pairs), key=lambda pair: (-len(pair), pair))
+        chosen.update(distinct[: len(distinct) - math.ceil(LEAST_OVERLAP * len(distinct)) + 1])
+    return "(?<![a-z0-9])(?:" + "|".join(sorted(chosen)).replace(" ", "[^a-z0-9]+") + ")(?![a-z0-9])"
+
+
 def _paragraphs(docs: DataFrame) -> DataFrame:
     """doc_id, line (of the paragraph's start, from 0) and text of the paragraphs of each text."""
     numbered = F.array_join(F.transform(F.split("text", "\n"), lambda x, i: F.concat(i.cast("string"), F.lit("\x01"), x)), "\n")
@@ -130,7 +144,9 @@ def licence_notices(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS)
     notices = _notices(spark).cache()
     known = [(r.label, r.pairs) for r in notices.filter("template").collect()]
     named = _says([x for names in NAMES.values() for x in names])
-    lines = _paragraphs(docs.filter(F.col("text").rlike(named))).filter(F.col("text").rlike(named))
+    # No text that a template or a name can confirm fails this test.
+    possible = F.col("text").rlike(named) | F.lower("text").rlike(_may_overlap([pairs for _, pairs in known]))
+    lines = _paragraphs(docs.filter(possible)).filter(possible)
     ordinary = docs.filter("text is not null").select(F.xxhash64("text").alias("key"), F.substring_index("text", "\n", -1).alias("text"))
     # About five times the sample, evenly spread, before the smallest keys are taken.
     ordinary = ordinary.filter(F.pmod("key", F.lit(max(1, docs.count() // (5 * sample_paragraphs)))) == 0)

@@ -30,5 +30,11 @@ def test_a_notice_after_a_closed_sentence_stands_alone(spark):
     assert got == [(1, 1), (2, 1)]
 
 
+def test_a_notice_without_the_licences_name(spark):
+    text = "You may not use this file unless in compliance with the License. You may obtain a copy of the License at apache.org"
+    got = licences.licence_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.line, r.family) for r in got] == [(1, 0, "apache")] and got[0].overlap >= licences.LEAST_OVERLAP
+
+
 def test_no_documents(spark):
     assert licences.licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
