@@ -157,8 +157,8 @@ def archive_stays(t: Snapshot, before: dt.date) -> tuple[DataFrame, dict[str, Da
 
     Room rows, dining orders, invoices and reviews belong to their stay, payments to their
     invoice. A stay stays live, with all its rows, while one of its invoices has money owing.
-    Returns one row per old stay (reservation_id, archived, rows_moved), the archived rows
-    and the patches that delete them from the live tables.
+    Returns the old stays (reservation_id), the archived rows and the patches that delete
+    them from the live tables. :func:`archive_outcomes` reports on the stored archive.
     """
     old = t.reservation.filter(F.col("check_out_date") < before).select("reservation_id")
     invoices = cut_lineage(t.invoice.join(old, "reservation_id", "left_semi").select("invoice_id", "reservation_id", "total_amount"))
@@ -166,17 +166,22 @@ def archive_stays(t: Snapshot, before: dt.date) -> tuple[DataFrame, dict[str, Da
     sums = payment_ledger(t.replace(payment=payments)).select("invoice_id", "received")
     owing = invoices.join(sums, "invoice_id", "left").filter(F.col("total_amount") > F.coalesce("received", F.lit(0))).select("reservation_id").distinct()
     moved = cut_lineage(old.join(owing, "reservation_id", "left_anti").distinct())
-    bills = invoices.join(moved, "reservation_id", "left_semi")
+    bills = cut_lineage(invoices.join(moved, "reservation_id", "left_semi").select("invoice_id").distinct())
     archive = {name: t[name].join(moved, "reservation_id", "left_semi").select(*t[name].columns) for name in STAY_TABLES if name != "payment"}
     archive["payment"] = t.payment.join(bills, "invoice_id", "left_semi")
-    counted = [archive[name].select("reservation_id") for name in archive if name != "payment"]
-    counted.append(t.payment.select("invoice_id").join(bills, "invoice_id").select("reservation_id"))
-    counts = reduce(DataFrame.unionByName, [df.groupBy("reservation_id").agg(F.count("*").alias("n")) for df in counted]).groupBy(
-        "reservation_id").agg(F.sum("n").alias("n"))
-    outcomes = old.distinct().join(counts, "reservation_id", "left").select(
-        "reservation_id", F.col("n").isNotNull().alias("archived"), F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_moved"))
-    patches = {name: moved for name in archive if name != "payment"} | {"payment": bills.select("invoice_id").distinct()}
-    return outcomes, archive, patches
+    return old, archive, {name: bills if name == "payment" else moved for name in archive}
+
+
+def archive_outcomes(old: DataFrame, archive: Snapshot) -> DataFrame:
+    """Whether each old stay is in the archive, and the number of rows that moved with it.
+
+    The stored archive is counted, so that no table is joined with the archived stays again.
+    """
+    counted = [archive[name].select("reservation_id") for name in STAY_TABLES if name != "payment"]
+    counted.append(archive.payment.select("invoice_id").join(archive.invoice.select("invoice_id", "reservation_id"), "invoice_id").select("reservation_id"))
+    rows = reduce(DataFrame.unionByName, [df.withColumn("n", F.lit(1)) for df in counted], old.withColumn("n", F.lit(0)))
+    return rows.groupBy("reservation_id").agg(F.sum("n").alias("n")).select(
+        "reservation_id", (F.col("n") > 0).alias("archived"), F.col("n").cast("bigint").alias("rows_moved"))
 
 
 # ---------------------------------------------------------------- reference SQL

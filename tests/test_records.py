@@ -130,3 +130,11 @@ def test_date_changes_equal_a_plain_replay(spark, seed):
     assert {r.reservation_id: [r.check_in_date, r.check_out_date] for r in after.collect()} == dates
     pairs = lambda s: {(p.booking_a, p.booking_b, p.room_id) for p in rooms.double_bookings(s).collect()}
     assert pairs(t.replace(reservation=after)) <= pairs(t)
+
+
+def test_archived_rows_are_counted_from_the_archive_alone(spark):
+    old = spark.createDataFrame([(1,), (2,)], "reservation_id bigint")
+    archive = snapshot(spark, reservation=[{"reservation_id": 1}], reservation_room=[{"reservation_id": 1, "room_id": 5}] * 2,
+                       invoice=[{"invoice_id": 8, "reservation_id": 1}], payment=[{"payment_id": 3, "invoice_id": 8}, {"payment_id": 4, "invoice_id": 8}])
+    found = records.archive_outcomes(old, archive)
+    assert sorted(map(tuple, found.collect())) == [(1, True, 6), (2, False, 0)]
