@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from innsight.functions import shares
 from innsight.operators import access, quality
 from tests.conftest import snapshot
 
@@ -100,3 +101,13 @@ def test_access_audit_roles(spark):
     got = {r.request_seq: (r.role, r.allowed) for r in access.judge_requests(t, req).collect()}
     assert got == {1: ("Receptionist", True), 2: ("Receptionist", False), 3: ("Janitor", False),
                    4: (None, False), 5: (None, False), 6: ("Receptionist", True)}
+
+
+def test_foreign_keys_deal_parents_into_shares(spark, monkeypatch):
+    planted = _planted(spark)
+    before = _found(quality.check_foreign_keys(planted))
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 1)
+    found = quality.check_foreign_keys(planted)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert _found(found) == before
