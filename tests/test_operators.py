@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from innsight.functions import shares
 from innsight.functions.columns import round_ratio
 from innsight.operators import billing, reports, rooms
 from innsight.sources.schema import SCHEMAS
@@ -215,3 +216,16 @@ def test_stay_totals_meet_in_one_aggregation(spark):
     totals = billing.stay_totals(t, ids)
     assert {tuple(r) for r in totals.collect()} == {(1, 40), (2, 0), (3, 0), (4, None)} and totals.count() == 4
     assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stay_totals_take_more_tasks_for_more_rows(spark, monkeypatch):
+    night = (d(2026, 1, 1), d(2026, 1, 2))
+    t = Snapshot({
+        "reservation": spark.createDataFrame([(k, *night) for k in (1, 2, 2, 3, 4)], "reservation_id long, check_in_date date, check_out_date date"),
+        "reservation_room": spark.createDataFrame([(k, 7, D(10 * k)) for k in (1, 2, 3, 4)], "reservation_id long, room_id long, rate_applied decimal(10,2)"),
+        "dining_order": spark.createDataFrame([], SCHEMAS["dining_order"]),
+    })
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 1)
+    totals = billing.stay_totals(t, spark.createDataFrame([(1,), (2,), (2,), (9,)], "reservation_id long"))
+    assert totals.rdd.getNumPartitions() >= 9
+    assert sorted(map(tuple, totals.collect())) == [(1, 10), (2, 20), (2, 20), (9, None)]
