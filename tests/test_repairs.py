@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from innsight.functions import shares
+from innsight.operators import billing
 from innsight.operators.billing import stay_totals
 from innsight.operators.guests import duplicate_guest_clusters
 from innsight.plans import run
 from innsight.sources.tables import load_tables
+from tests.conftest import snapshot
 
 
 @pytest.fixture
@@ -69,3 +73,16 @@ def test_changes_lead_from_the_start_to_the_last_version(spark, data_dir, versio
         want |= {(name, "|".join(r[:key])): "updated" if r[:key] in known else "inserted" for r in set(new) - set(old)}
     assert got == want
     assert {"inserted", "updated"} == set(got.values()) and len(versions) == 2
+
+
+def test_missing_invoices_deal_invoices_and_guests_into_shares(spark, monkeypatch):
+    stay = {"customer_id": 1, "check_in_date": dt.date(2026, 1, 1), "check_out_date": dt.date(2026, 1, 3), "status": "Completed"}
+    t = snapshot(spark, guest=[{"customer_id": 1}], reservation=[{"reservation_id": 1} | stay, {"reservation_id": 2} | stay,
+                                                                {"reservation_id": 3} | stay | {"customer_id": 9}],
+                 invoice=[{"invoice_id": 5, "customer_id": 1, "reservation_id": 1}])
+    joins = []
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(billing, "look_up", lambda *args: joins.append(args[-1]) or shares.look_up(*args))
+    outcomes, _ = billing.missing_invoices(t, dt.datetime(2026, 8, 7))
+    assert joins == [2, 2, 2]
+    assert {(r.source_id, r.accepted, r.invoice_id) for r in outcomes.collect()} == {(2, True, 6), (3, False, None)}
