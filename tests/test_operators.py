@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from innsight.functions import shares
 from innsight.functions.columns import round_ratio
+from innsight.functions.fold import records
 from innsight.operators import billing, reports, rooms
 from innsight.sources.schema import SCHEMAS
 from innsight.sources.tables import Snapshot
@@ -229,3 +231,9 @@ def test_stay_totals_take_more_tasks_for_more_rows(spark, monkeypatch):
     totals = billing.stay_totals(t, spark.createDataFrame([(1,), (2,), (2,), (9,)], "reservation_id long"))
     assert totals.rdd.getNumPartitions() >= 9
     assert sorted(map(tuple, totals.collect())) == [(1, 10), (2, 20), (2, 20), (9, None)]
+
+
+def test_folded_rows_are_plain_values():
+    rows = [{"k": 1, "at": ts(2026, 1, 1), "n": 2.0, "day": d(2026, 1, 1), "ok": True}, {"k": 2, "at": None, "n": None, "day": None, "ok": False}]
+    found = list(records(pd.DataFrame(rows)))
+    assert found == rows and type(found[0]["k"]) is int and found[1]["n"] is None and found[1]["at"] is None
