@@ -9,12 +9,16 @@ often as the sets overlap, and registers of a union are the maxima of both.
 3. In each band's group, members are compared with leaders only, never all with
    all. The first leader is the member that shares most bands. Groups that then
    hold one component only are settled: their other links are implied.
-4. Classes of unsettled groups, such as texts that share a long passage but are
+4. Classes of unsettled groups are described by what they add to, and lack of, the
+   heaviest leader they met, their hub. Two of them that are near copies, but not both
+   of the hub, must share some of these differences. The differences become join keys,
+   so that many variants of one text meet only where they vary alike.
+5. Classes with different hubs, such as texts that share a long passage but are
    otherwise different, are sketched again with more and longer bands, which only
    near copies share. A leader that has met all members outside its own component
-   leaves the group, and the number of leaders grows fourfold per pass, until every
+   leaves the group, and the number of leaders grows sixteenfold per pass, until every
    group is settled.
-5. A joint likelihood over all registers drops candidates that cannot reach the
+6. A joint likelihood over all registers drops candidates that cannot reach the
    threshold; the others are confirmed on their full shingle sets.
 """
 
@@ -132,6 +136,53 @@ def _fine_keys(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays([part["node"], pa.array(keys, pa.list_(pa.int64()))], ["node", "bands"])
 
 
+def differences(own: np.ndarray, hub: np.ndarray, percent: int) -> tuple[np.ndarray, int, bool]:
+    """What sets a class apart from its hub: keys, how many of them may lead a group, and whether it is a near copy of the hub.
+
+    Additions come before gaps, each in the order of their keys. Let two classes differ
+    from the hub in d and e shingles, and have n and m. They reach the threshold if
+    their differences have (d + e - b * (n + m)) / 2 in common, where b is
+    (100 - percent) / (100 + percent). So the first one in common has as many behind it
+    in both, and later keys are not needed. Of two classes, the near copy of the hub or
+    else the one with fewer differences needs the fewest keys; only these lead.
+    """
+    more, less = 100 + percent, 100 - percent
+    added, missing = np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)
+    apart, shared = len(added) + len(missing), len(own) - len(added)
+    linked = 100 * shared >= percent * (len(hub) + len(added))
+    salt = np.bitwise_xor.reduce(hub)
+    half, top = np.uint64(1), np.uint64(1 << 63)
+    keys = np.concatenate((mix(added + salt) >> half | top, mix(missing + salt) >> half)).view(np.int64)
+    keys.sort()
+    if linked:
+        common = (more * apart - less * (len(own) - len(hub))) // (2 * more) + 1
+    else:
+        common = -((less * (len(own) + len(hub)) - (100 + 3 * percent) * apart) // (2 * more))
+    leading = apart - max(common, 1) + 1
+    if linked:
+        return keys[:leading], leading, True
+    common = -((less * (len(own) + len(hub) + 1) - more * (apart + 1)) // (2 * more))
+    return keys[: max(leading, apart - max(common, 1) + 1)], leading, False
+
+
+def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The differences of each class from its hub; none if they have less than half of their shingles in common."""
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            part = batch.slice(at, 200)
+            rows = []
+            for own, hub in zip(*(part[c].to_pylist() for c in ("shingles", "hub_shingles"))):
+                own, hub = np.frombuffer(own, np.uint64), np.frombuffer(hub, np.uint64)
+                union = len(np.union1d(own, hub))
+                close = 2 * (len(own) + len(hub) - union) >= union
+                keys, leading, linked = differences(own, hub, percent) if close else (np.empty(0, np.int64), 0, False)
+                rows.append((close, linked, 2 * union - len(own) - len(hub), leading, keys))
+            kinds = (pa.bool_(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [part["node"], part["hub"], *[pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]],
+                ["node", "hub", "close", "linked", "apart", "leading", "keys"])
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets reach the similarity."""
     for batch in batches:
@@ -152,7 +203,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
 def _components(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of the classes that are linked with another."""
     none = docs.sparkSession.createDataFrame([], "node binary, component binary")
-    active = _candidates(classes.select("node", "size", F.explode("bands").alias("band")))
+    active = _candidates(_plain(classes.select("node", "size", F.explode("bands").alias("band")), "node"))
     wanted = active.select("node").distinct().join(classes.select("node", "doc_id", "text_hash"), "node")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(wanted, ["doc_id", "text_hash"])
     sets = cut_lineage(texts.select("node", "text").dropDuplicates(["node"]).mapInArrow(
@@ -161,48 +212,79 @@ def _components(docs: DataFrame, classes: DataFrame, words: int, percent: int) -
     first = True
     while not active.isEmpty():
         slot = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
-        chosen = active.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("weight", "node", "size", "component")).alias("top"))
-        chosen = cut_lineage(chosen.select("band", F.col("top.node").alias("leader"), F.col("top.size").alias("leader_size"),
-                                           F.col("top.component").alias("leader_component")))
+        names = ["weight", "node", "size", "component", "kin", "apart", "at"]
+        chosen = active.filter("leading").groupBy("band", slot.alias("slot")).agg(F.max(F.struct(*names)).alias("top"))
+        chosen = cut_lineage(chosen.select("band", F.col("top.node").alias("leader"), *[
+            F.col(f"top.{c}").alias(f"leader_{c}") for c in names if c != "node"]))
         heads = chosen.select("band", F.col("leader").alias("node"), F.lit(True).alias("leads"))
         marked = cut_lineage(active.join(heads, ["band", "node"], "left"))
-        # Two leaders of a group meet once, not both ways.
-        pairs = marked.join(chosen, "band").filter(
-            (F.col("component") != F.col("leader_component")) & (F.col("leads").isNull() | (F.col("node") < F.col("leader")))
-            & (100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size")))
+        pairs = _meetings(marked, chosen, percent)
         other = sets.select(*[F.col(c).alias(a) for c, a in (("node", "leader"), ("shingles", "leader_shingles"), ("registers", "leader_registers"))])
         links.append(cut_lineage(
             pairs.select("leader", "node").dropDuplicates().join(sets, "node").join(other, "leader")
             .mapInArrow(lambda batches: _confirmed(batches, percent), "leader binary, node binary")))
         if not links[-1].isEmpty():
-            edges = links[0]
-            for more in links[1:]:
-                edges = edges.unionByName(more)
-            release(labels)
-            labels = cut_lineage(connected_components(edges.select(F.col("leader").alias("src"), F.col("node").alias("dst"))))
+            labels = _labelled(links, labels)
         left = _unsettled(marked.filter("leads is null").drop("leads"), labels)
-        release(active, chosen, marked)
-        active, leaders = left, leaders * 4
+        release(active, marked)
+        active, leaders = left, leaders * 16
         if first:
+            stubborn = cut_lineage(active.join(chosen, "band").groupBy("node").agg(
+                F.first("size").alias("size"), F.max(F.struct("leader_weight", "leader")).alias("top")).select("node", "size", F.col("top.leader").alias("hub")))
+            hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
+            apart = cut_lineage(sets.select("node", "shingles").join(stubborn.select("node", "hub"), "node").join(hubs, "hub").mapInArrow(
+                lambda batches: _differences(batches, percent),
+                "node binary, hub binary, close boolean, linked boolean, apart long, leading long, keys array<long>"))
             # Shared passages fill the first bands; longer ones tell near copies apart.
-            stubborn = active.select("node", "size").distinct()
             keys = sets.select("node", "shingles").join(stubborn.select("node"), "node").mapInArrow(
                 lambda batches: _fine_keys(batches, percent), "node binary, bands array<long>")
-            finer = _candidates(keys.join(stubborn, "node").select("node", "size", F.explode("bands").alias("band")))
+            kin = stubborn.join(apart.select("node", "close"), "node").select("node", "size", F.when(F.col("close"), F.col("hub")).otherwise(F.col("node")).alias("kin"))
+            finer = _plain(keys.join(kin, "node").select("node", "size", "kin", F.explode("bands").alias("band")), "kin")
+            varied = apart.join(stubborn.select("node", "size"), "node").select("node", "size", "apart", "leading", F.posexplode("keys").alias("at", "band"))
+            finer = _candidates(finer.unionByName(varied.select(
+                "band", "node", "size", F.xxhash64("node").alias("kin"), "apart", F.col("at").cast("long").alias("at"), F.expr("at < leading").alias("leading"))))
             release(active)
             active, leaders, first = _unsettled(finer, labels), 1, False
-            release(finer)
+            release(finer, stubborn, apart)
+        release(chosen)
     release(active, sets, *links)
     return labels
 
 
+def _meetings(members: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """The members of each group with those of its leaders that they may be near copies of."""
+    # Only one of them has the differences from the hub that come before the first in common.
+    unlike = F.expr("apart + leader_apart - 2 * least(apart - at, leader_apart - leader_at)")
+    # Two leaders of a group meet once, not both ways.
+    return members.join(leaders, "band").filter(
+        (F.col("component") != F.col("leader_component")) & (F.col("leads").isNull() | (F.col("node") < F.col("leader")))
+        & (F.col("kin") != F.col("leader_kin")) & ((100 + percent) * unlike <= (100 - percent) * F.expr("size + leader_size"))
+        & (100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size")))
+
+
+def _labelled(links: list[DataFrame], former: DataFrame) -> DataFrame:
+    """(node, component) by all links so far, in place of the former ones."""
+    edges = links[0]
+    for more in links[1:]:
+        edges = edges.unionByName(more)
+    release(former)
+    return cut_lineage(connected_components(edges.select(F.col("leader").alias("src"), F.col("node").alias("dst"))))
+
+
+def _plain(keys: DataFrame, kin: str) -> DataFrame:
+    """``keys`` (band, node, size) of bands that all members may lead; those of the same ``kin`` need not meet."""
+    return keys.select("band", "node", "size", F.xxhash64(kin).alias("kin"), F.lit(0).cast("long").alias("apart"),
+                       F.lit(0).cast("long").alias("at"), F.lit(True).alias("leading"))
+
+
 def _candidates(keys: DataFrame) -> DataFrame:
-    """(band, node, size, weight, component) of the nodes that share a band; weight grows with the nodes they meet.
+    """``keys`` of the nodes that share a band, with their component and a weight that grows with the nodes they meet.
 
-    Of bands with the same members, one is kept.
+    Of bands with the same members, the first is kept.
     """
     same = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"same_{k}") for k in range(2)]
-    groups = keys.groupBy("band").agg(F.count("*").alias("members"), *same).filter("members > 1")
+    groups = keys.groupBy("band").agg(F.count("*").alias("members"), F.min("kin").alias("a"), F.max("kin").alias("b"),
+                                      F.max("leading").alias("led"), *same).filter("a != b and led")
     groups = groups.groupBy("members", "same_0", "same_1").agg(F.min("band").alias("band")).select("band", "members")
     members = cut_lineage(keys.join(groups, "band"))
     shared = members.groupBy("node").agg(F.sum("members").alias("weight"))
@@ -212,9 +294,11 @@ def _candidates(keys: DataFrame) -> DataFrame:
 
 
 def _unsettled(active: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of groups that hold more than one component."""
+    """The members of groups that hold more than one component and still have nodes to compare."""
     placed = active.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.min("kin").alias("c"), F.max("kin").alias("d"),
+        F.max("leading").alias("led")).filter("a != b and c != d and led")
     return cut_lineage(placed.join(mixed.select("band"), "band"))
 
 

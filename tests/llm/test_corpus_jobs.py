@@ -74,6 +74,62 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def _variants(count: int, seed: int) -> list[str]:
+    """One text with up to five words replaced, left out or added, some of them alike."""
+    rng, base = random.Random(seed), _words(7, 150)
+    texts = []
+    for k in range(count):
+        words = list(base)
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(words))
+            words[at: at + rng.randrange(2)] = [rng.choice((f"new{rng.randrange(10**6)}", "usual"))] * (rng.random() < 0.8)
+        texts.append(" ".join(words[: rng.choice((150, 150, 150, rng.randrange(90, 150)))]))
+    return texts
+
+
+def _links(sets: list[np.ndarray], percent: int) -> set[tuple[int, int]]:
+    shared = lambda a, b: len(np.intersect1d(a, b, assume_unique=True))
+    return {(i, j) for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2)
+            if 100 * shared(a, b) >= percent * (len(a) + len(b) - shared(a, b))}
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_near_copies_share_a_leading_difference(percent):
+    hub, *sets = [near_duplicates.shingle_set(t.encode()) for t in [" ".join(_words(7, 150)), *_variants(250, 3)]]
+    sets = [s for s in sets if len(s) != len(hub) or (s != hub).any()]
+    keys, leading, linked = zip(*(near_duplicates.differences(s, hub, percent) for s in sets))
+    apart = [len(np.setxor1d(s, hub)) for s in sets]
+    for i, j in _links(sets, percent):
+        if linked[i] and linked[j]:
+            continue
+        common = np.intersect1d(keys[i], keys[j])
+        assert len(common)
+        a, b = (int(np.searchsorted(keys[k], common[0])) for k in (i, j))
+        assert a < leading[i] or b < leading[j]
+        unlike = apart[i] + apart[j] - 2 * min(apart[i] - a, apart[j] - b)
+        assert (100 + percent) * unlike <= (100 - percent) * (len(sets[i]) + len(sets[j]))
+
+
+def test_variants_of_one_text_are_not_all_compared(spark, monkeypatch):
+    texts, met = _variants(600, 4), []
+    meetings = near_duplicates._meetings
+
+    def counted(*args):
+        met.append(meetings(*args).count())
+        return meetings(*args)
+
+    monkeypatch.setattr(near_duplicates, "_meetings", counted)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(rows, percent=85).collect()}
+    want = {i: i for i in range(len(texts))}
+    for i, j in _links([near_duplicates.shingle_set(t.encode()) for t in texts], 85):
+        a, b = sorted((want[i], want[j]))
+        want = {k: a if v == b else v for k, v in want.items()}
+    assert got == want
+    # The first pass compares every member of the 25 bands' groups with one leader.
+    assert sum(met[1:]) < 10 * len(texts)
+
+
 def test_near_duplicates_keep_one_of_repeated_rows(spark):
     text = " ".join(_words(5, 50))
     rows = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (None, text, "x"), (2, "other words", "x")], "doc_id long, text string, node string")
